@@ -1,0 +1,27 @@
+"""Joins against small lookup sides, broadcast only behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A lookup side with at most this many rows is broadcast; a larger one is shuffled
+# (sort-merge, which adaptive execution may still turn into a broadcast at run time).
+DEFAULT_BROADCAST_ROW_LIMIT = 200_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint ``small`` for broadcast only after checking it has at most ``max_rows`` rows.
+
+    The check runs one job over the small side only (``limit(max_rows + 1).count()``), so
+    it stops reading as soon as the bound is exceeded.
+    """
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
+
+
+def lookup_join(big: DataFrame, small: DataFrame, on: Column | str | list, how: str = "left",
+                max_rows: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join a large table to a lookup table, broadcasting the lookup side when its row
+    count is within ``max_rows``; otherwise both sides are shuffled on the key."""
+    return big.join(bounded_broadcast(small, max_rows), on, how)
