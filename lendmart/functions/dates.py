@@ -45,7 +45,7 @@ def serial_to_date(number_text: Column) -> Column:
 def parse_text_date(text: Column, patterns=SHEET_DATE_PATTERNS) -> Column:
     """Trimmed text parsed with the first pattern that yields a real date, else NULL."""
     t = strip_space(text)
-    return F.coalesce(*[F.try_to_date(t, F.lit(p)) for p in patterns])
+    return F.coalesce(*[F.try_to_date(t, p) for p in patterns])
 
 
 def parse_sheet_date(text: Column, is_number: Column, patterns=SHEET_DATE_PATTERNS) -> Column:

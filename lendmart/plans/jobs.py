@@ -305,3 +305,66 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     quality.first_periods(stored["mart_portfolio_with_macro"], "issue_month", 20).show(20, truncate=False)
     return reports.union_all([reports.mart_report(name, stored[name], month, metrics)
                               for name, (month, metrics) in MART_CHECKS.items()])
+
+
+# ---------------------------------------------------------------- report sheets
+
+def _exports_path(spark: SparkSession, name: str) -> str:
+    return f"{Warehouse.for_session(spark).root}/exports/{name}"
+
+
+def locate_header_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header row of each exchange-rate report sheet."""
+    from lendmart.operators import sheets
+
+    return sheets.header_rows(tables.read_sheet_rows(spark, data_dir))
+
+
+def sheet_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column names of each sheet, from its header row."""
+    from lendmart.operators import sheets
+
+    return sheets.column_names(tables.read_sheet_rows(spark, data_dir))
+
+
+def parse_sheet_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed date of every row below each sheet's header."""
+    from lendmart.operators import sheets
+
+    return sheets.sheet_dates(tables.read_sheet_rows(spark, data_dir))
+
+
+def clean_rate_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean all sheets into one dated table of daily quotes, export it as CSV and show
+    its first and last three rows and its shape."""
+    from lendmart.operators import sheets
+    from lendmart.sources.sinks import write_csv
+
+    clean = sheets.clean_sheets(tables.read_sheet_rows(spark, data_dir))
+    write_csv(clean, _exports_path(spark, "rates_clean_csv"))
+    quality.head_and_tail(clean, "rate_date", 3).show(truncate=False)
+    print(f"shape: {clean.count()} rows x {len(clean.columns)} columns")
+    return clean
+
+
+def rate_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned rate table as CSV and return the rows read back from it."""
+    from lendmart.operators import sheets
+    from lendmart.sources.sinks import write_csv
+
+    clean = sheets.clean_sheets(tables.read_sheet_rows(spark, data_dir))
+    path = _exports_path(spark, "rates_csv")
+    write_csv(clean, path)
+    return (spark.read.schema(clean.schema).option("header", True).option("nullValue", "")
+                 .option("escape", '"').option("mode", "FAILFAST").csv(path))
+
+
+def raw_rates_from_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed daily rates from the cleaned sheets, series renamed through the series map;
+    written to the raw layer and returned."""
+    from lendmart.operators import sheets
+
+    grid = tables.read_sheet_rows(spark, data_dir)
+    series_map = tables.read_table(spark, data_dir, "rate_series_map")
+    typed = sheets.typed_rates(grid, series_map, list(tables.RATE_SERIES))
+    return Warehouse.for_session(spark).replace(typed, "raw", "fx_daily_from_sheets")
