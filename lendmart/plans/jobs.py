@@ -368,3 +368,15 @@ def raw_rates_from_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     series_map = tables.read_table(spark, data_dir, "rate_series_map")
     typed = sheets.typed_rates(grid, series_map, list(tables.RATE_SERIES))
     return Warehouse.for_session(spark).replace(typed, "raw", "fx_daily_from_sheets")
+
+
+# ---------------------------------------------------------------- statistics files
+
+def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Safe, unique column names for the header line of every statistics file held as
+    lines in ``stat_file_lines``."""
+    from lendmart.sources import csv_files
+
+    lines = tables.read_table(spark, data_dir, "stat_file_lines")
+    headers = lines.filter(F.col("line_no") == 1).select("file_name", F.col("line").alias("header_line"))
+    return csv_files.normalize_headers(headers)
