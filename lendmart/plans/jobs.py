@@ -380,3 +380,69 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = tables.read_table(spark, data_dir, "stat_file_lines")
     headers = lines.filter(F.col("line_no") == 1).select("file_name", F.col("line").alias("header_line"))
     return csv_files.normalize_headers(headers)
+
+
+# ---------------------------------------------------------------- streams and merges
+
+def _run_folder(spark: SparkSession, name: str) -> str:
+    from lendmart.session import checkpoint_root, new_run_folder
+
+    return new_run_folder(checkpoint_root(spark), name)
+
+
+def incremental_loan_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich the loan files of ``data_dir`` as a stream (static rates), appending to a
+    fact folder; returns the appended fact once all present input is processed."""
+    from lendmart.streaming import enrichment
+
+    run = _run_folder(spark, "loan-enrichment")
+    query = enrichment.start_loan_enrichment(
+        spark, data_dir, tables.read_fx_daily(spark, data_dir), f"{run}/fact", f"{run}/checkpoint",
+        glob="loans*.parquet")
+    query.awaitTermination()
+    return enrichment.read_enriched(spark, f"{run}/fact")
+
+
+def streaming_portfolio_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain the monthly portfolio mart from the loan files of ``data_dir`` read as a
+    stream; returns the stored mart once all present input is processed."""
+    from lendmart.streaming import portfolio
+
+    run = _run_folder(spark, "portfolio-stream")
+    query = portfolio.start_portfolio_stream(
+        spark, data_dir, tables.read_fx_daily(spark, data_dir), f"{run}/mart", f"{run}/checkpoint",
+        glob="loans*.parquet")
+    query.awaitTermination()
+    return portfolio.read_mart(spark, f"{run}/mart")
+
+
+def loan_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the enriched loan rows into the stored current fact
+    (``dwh.fct_loans_aud_current``) so each loan keeps one current row: corrections win
+    over stored rows, and among rows of one load a resolved status wins."""
+    from lendmart.operators import upsert
+    from lendmart.session import checkpoint_root
+
+    wh = Warehouse.for_session(spark)
+    checkpoint_root(spark)
+    changes = _src(spark, data_dir).fct_loans_aud()
+    try:
+        target = wh.table("dwh", "fct_loans_aud_current")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        target = None
+    merged = upsert.merge_current_rows(target, changes, "loan_key", upsert.LOAN_PRECEDENCE)
+    # The target folder is replaced by a result computed from it: cut the lineage first.
+    return wh.replace(merged.checkpoint(), "dwh", "fct_loans_aud_current")
+
+
+def default_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the default model on resolved loans (holding out keys ending in 0), store it
+    with the warehouse, and score every loan key."""
+    from lendmart.operators import risk
+
+    model, examples = risk.train(tables.read_loans(spark, data_dir))
+    model.write().overwrite().save(f"{Warehouse.for_session(spark).root}/models/default_risk")
+    print(f"held-out area under ROC: {risk.held_out_auc(model, examples):.4f}")
+    return risk.score(model, examples)
