@@ -63,7 +63,7 @@ def portfolio_aggregates() -> list[Column]:
         F.count_if(F.col("fx_match_status") == MISSING).alias("missing_exchange_rate_count"),
         F.count_if(F.col("default_flag") == 1).alias("bad_loan_count"),
         F.count_if(F.col("default_flag") == 0).alias("good_loan_count"),
-        F.avg("debt_to_income_ratio").cast("double").alias("avg_dti"),
+        F.avg(F.col("debt_to_income_ratio").cast("double")).alias("avg_dti"),
     ]
 
 
