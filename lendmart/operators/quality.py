@@ -49,17 +49,17 @@ def profile_columns(df: DataFrame, columns: list[str] | None = None) -> DataFram
 
 def approx_profile_columns(df: DataFrame, rsd: float = 0.01, columns: list[str] | None = None) -> DataFrame:
     """Approximate distinct count (HyperLogLog++, relative standard deviation ``rsd``) and
-    exact NULL count per column, all in one aggregate pass."""
+    exact NULL count per column, in one scan.
+
+    Rows are unpivoted to ``(column_name, value)`` and aggregated per column: each task
+    keeps one HyperLogLog sketch per column and only those sketches are shuffled. (One
+    aggregate holding a sketch per column in a single buffer generates code too large to
+    compile well at small ``rsd``.)"""
     columns = list(columns or df.columns)
-    exprs = []
-    for c in columns:
-        exprs.append(F.approx_count_distinct(c, rsd).alias(f"d__{c}"))
-        exprs.append(F.count_if(F.col(c).isNull()).alias(f"n__{c}"))
-    row = df.agg(*exprs)
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                               F.col(f"d__{c}").cast("bigint").alias("approx_distinct"),
-                               F.col(f"n__{c}").cast("bigint").alias("null_count")) for c in columns])
-    return row.select(F.inline(pairs))
+    return (_unpivot_rows(df, columns)
+            .groupBy("column_name")
+            .agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"),
+                 F.count_if(F.col("value").isNull()).cast("bigint").alias("null_count")))
 
 
 def duplicate_count(df: DataFrame, exclude: list[str] | tuple = ()) -> DataFrame:

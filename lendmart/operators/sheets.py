@@ -90,6 +90,13 @@ def sheet_dates(grid: DataFrame) -> DataFrame:
     return data_rows(grid).select("source", "row_idx", "rate_date")
 
 
+def _per_source_facts(grid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Header rows and column names, cached: both are small (one row per source, or per
+    source and position) and are read several times by the cleaning plans."""
+    headers = header_rows(grid).cache()
+    return headers, column_names(grid, headers).cache()
+
+
 def _position_maps(names: DataFrame) -> DataFrame:
     """``(source, positions)`` with ``positions`` a map from series name to position."""
     return (names.filter(F.col("position") > 0)
@@ -122,8 +129,7 @@ def clean_sheets(grid: DataFrame) -> DataFrame:
 
     The set of output columns depends on the data, so this runs one small job to find
     the series names; the cleaning itself is a projection of the grid."""
-    headers = header_rows(grid)
-    names = column_names(grid, headers)
+    headers, names = _per_source_facts(grid)
     dated = data_rows(grid, headers).filter(F.col("rate_date").isNotNull())
     series = kept_series(dated, names)
     with_maps = dated.join(bounded_broadcast(_position_maps(names)), "source", "left")
@@ -141,8 +147,7 @@ def typed_rates(grid: DataFrame, series_map: DataFrame, targets: list[str]) -> D
 
     The series map is joined to the (small) per-source column names, giving a map from
     target column to position per source; the grid is then only projected."""
-    headers = header_rows(grid)
-    names = column_names(grid, headers)
+    headers, names = _per_source_facts(grid)
     mapping = (names.join(bounded_broadcast(series_map.select(F.col("series_id").alias("column_name"),
                                                                 F.col("column_name").alias("target"))),
                           "column_name")
