@@ -12,18 +12,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Precedence of a loan's default status: a resolved bad loan, then a resolved good one,
-# then any other code, then a loan still current. Corrections resolve loans.
-LOAN_STATUS_RANK = (F.when(F.col("default_flag") == 1, 3)
-                     .when(F.col("default_flag") == 0, 2)
-                     .when(F.col("default_flag").isNotNull(), 1)
-                     .otherwise(0))
-
-LOAN_PRECEDENCE = (
-    LOAN_STATUS_RANK,
-    F.col("is_defaulted").isNotNull().cast("int"),
-    F.coalesce(F.col("estimated_risk_amount_usd"), F.lit(-1).cast("decimal(18,2)")),
-)
+
+def loan_status_rank() -> Column:
+    """Precedence of a loan's default status: a resolved bad loan, then a resolved good
+    one, then any other code, then a loan still current. Corrections resolve loans."""
+    return (F.when(F.col("default_flag") == 1, 3)
+             .when(F.col("default_flag") == 0, 2)
+             .when(F.col("default_flag").isNotNull(), 1)
+             .otherwise(0))
+
+
+def loan_precedence() -> tuple[Column, ...]:
+    """Status first, then a known default indicator, then the larger risk amount."""
+    return (
+        loan_status_rank(),
+        F.col("is_defaulted").isNotNull().cast("int"),
+        F.coalesce(F.col("estimated_risk_amount_usd"), F.lit(-1).cast("decimal(18,2)")),
+    )
 
 
 def reduce_to_current(rows: DataFrame, key: str, precedence: tuple[Column, ...]) -> DataFrame:

@@ -432,7 +432,7 @@ def loan_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
         target = None
-    merged = upsert.merge_current_rows(target, changes, "loan_key", upsert.LOAN_PRECEDENCE)
+    merged = upsert.merge_current_rows(target, changes, "loan_key", upsert.loan_precedence())
     # The target folder is replaced by a result computed from it: cut the lineage first.
     return wh.replace(merged.checkpoint(), "dwh", "fct_loans_aud_current")
 

@@ -57,3 +57,19 @@ def assert_same_rows(spark_df, duck_rel, digits: int = 6, rel: float = 1e-9):
     a, b = sorted(a, key=key), sorted(b, key=key)
     mismatches = [(x, y) for x, y in zip(a, b) if not _close(x, y, rel)]
     assert not mismatches, mismatches[:3]
+
+
+def assert_rows_equal(left_df, right_df, digits: int = 6, rel: float = 1e-9):
+    """Two Spark DataFrames hold the same multiset of rows (doubles within ``rel``)."""
+    assert left_df.columns == right_df.columns, (left_df.columns, right_df.columns)
+    cols = left_df.columns
+    a = normalized([tuple(r) for r in left_df.collect()], cols, 17)
+    b = normalized([tuple(r) for r in right_df.collect()], cols, 17)
+    assert len(a) == len(b), (len(a), len(b))
+
+    def key(t):
+        return tuple((x is None, str(type(x)), str(_norm(x, digits))) for x in t)
+
+    a, b = sorted(a, key=key), sorted(b, key=key)
+    mismatches = [(x, y) for x, y in zip(a, b) if not _close(x, y, rel)]
+    assert not mismatches, mismatches[:3]
