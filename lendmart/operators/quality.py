@@ -51,17 +51,38 @@ def approx_profile_columns(df: DataFrame, rsd: float = 0.01, columns: list[str]
     """Approximate distinct count (HyperLogLog++, relative standard deviation ``rsd``) and
     exact NULL count per column, in one scan.
 
-    Rows are unpivoted to ``(column_name, value)`` and aggregated per column: each task
-    keeps one HyperLogLog sketch per column and only those sketches are shuffled. (One
-    aggregate holding a sketch per column in a single buffer generates code too large to
-    compile well at small ``rsd``.)"""
+    Each value is reduced to a 64-bit hash (NULL kept as NULL) and rows are unpivoted to
+    ``(column_name, hash)``; each task keeps one sketch per column and only those sketches
+    are shuffled. Hashing avoids casting every value to text, and one sketch per group
+    keeps the generated code small (a single aggregate with one sketch per column does
+    not compile well at small ``rsd``)."""
     columns = list(columns or df.columns)
-    return (_unpivot_rows(df, columns)
+    hashed = df.select(*[F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias(c) for c in columns])
+    return (hashed.unpivot([], columns, "column_name", "value")
             .groupBy("column_name")
             .agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"),
                  F.count_if(F.col("value").isNull()).cast("bigint").alias("null_count")))
 
 
+def profile_tables(tables_by_name: dict[str, DataFrame]) -> DataFrame:
+    """Exact distinct count and blank count for every column of several tables in one
+    job: ``(table_name, column_name, distinct_count, blank_count)``.
+
+    All tables are unpivoted into one ``(table, column, value)`` stream and grouped once
+    by value (combining per task before the shuffle); the second grouping runs over the
+    distinct values only. Blank (NULL or exactly '') counts are weighted by the value
+    multiplicities of the same pass."""
+    long = None
+    for name, df in tables_by_name.items():
+        part = _unpivot_rows(df, list(df.columns)).select(F.lit(name).alias("table_name"), "column_name", "value")
+        long = part if long is None else long.unionByName(part)
+    per_value = long.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    blank = F.col("value").isNull() | (F.col("value") == "")
+    return per_value.groupBy("table_name", "column_name").agg(
+        F.count("value").cast("bigint").alias("distinct_count"),
+        F.coalesce(F.sum(F.when(blank, F.col("_n"))), F.lit(0)).cast("bigint").alias("blank_count"))
+
+
 def duplicate_count(df: DataFrame, exclude: list[str] | tuple = ()) -> DataFrame:
     """Total rows, distinct rows over every column except ``exclude`` (NULLs comparing
     equal) and their difference. Duplicates are counted, never removed."""

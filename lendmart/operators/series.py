@@ -4,8 +4,8 @@ that sets them side by side.
 The portfolio mart is one hash aggregate over the enriched fact: each task combines its
 rows per month before the shuffle, so only (tasks x months) partial rows move, however
 skewed the months are. The macro mart aggregates two filtered statistics tables whose
-filters reach the Parquet scan. Both marts hold one row per month, so the final join
-broadcasts the macro side after a size check.
+filters reach the Parquet scan. Both marts hold one row per month, so adaptive execution
+broadcasts the macro side into the final join once it has measured it.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.dates import month_from_parts
 from lendmart.operators.fx import MATCHED, MISSING, build_stamp
-from lendmart.operators.joins import lookup_join
 
 PORTFOLIO_METRICS = (
     "loan_count", "total_loan_amount_usd", "total_loan_amount_aud",
@@ -121,9 +120,13 @@ def macro_monthly(dim_turnover: DataFrame, dim_labour: DataFrame,
 def portfolio_with_macro(portfolio: DataFrame, macro: DataFrame,
                          build_time: Column | None = None) -> DataFrame:
     """Each portfolio month beside the macro row of the same month; macro-only months are
-    dropped and the NULL issue month never matches."""
+    dropped and the NULL issue month never matches.
+
+    Both sides are month aggregates computed by shuffles, so the join strategy is left
+    to adaptive execution: it measures the materialized macro side and broadcasts it
+    when small, else sort-merges, without computing the macro mart twice for a check."""
     m = macro.select(F.col("period_month"), *MACRO_INDICATORS)
-    joined = lookup_join(portfolio.select("issue_month", *PORTFOLIO_METRICS), m,
-                         F.col("issue_month") == F.col("period_month"), "left")
+    joined = portfolio.select("issue_month", *PORTFOLIO_METRICS).join(
+        m, F.col("issue_month") == F.col("period_month"), "left")
     return joined.select("issue_month", *PORTFOLIO_METRICS, *MACRO_INDICATORS,
                          build_stamp(build_time).alias("mart_loaded_at"))

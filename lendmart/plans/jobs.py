@@ -218,11 +218,7 @@ def inspect_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct and blank counts for every column of the raw statistics tables."""
-    raw = tables.read_statistics(spark, data_dir)
-    return reports.union_all([
-        quality.profile_columns(df).select(F.lit(name).alias("table_name"), "column_name",
-                                           "distinct_count", "blank_count")
-        for name, df in raw.items()])
+    return quality.profile_tables(tables.read_statistics(spark, data_dir))
 
 
 def sample_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,7 +336,8 @@ def clean_rate_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
     from lendmart.operators import sheets
     from lendmart.sources.sinks import write_csv
 
-    clean = sheets.clean_sheets(tables.read_sheet_rows(spark, data_dir))
+    # The cleaned table has one row per sheet day and is read four times below: keep it.
+    clean = sheets.clean_sheets(tables.read_sheet_rows(spark, data_dir)).cache()
     write_csv(clean, _exports_path(spark, "rates_clean_csv"))
     quality.head_and_tail(clean, "rate_date", 3).show(truncate=False)
     print(f"shape: {clean.count()} rows x {len(clean.columns)} columns")
