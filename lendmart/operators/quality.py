@@ -19,6 +19,26 @@ def _unpivot_rows(df: DataFrame, columns: list[str], name: str = "column_name",
     return df.unpivot([], [F.col(c).cast("string").alias(c) for c in columns], name, value)
 
 
+def table_shape(df: DataFrame) -> DataFrame:
+    """The table's columns with its row count: ``(position, column_name, row_count)``.
+    One count aggregate; the column list is schema metadata."""
+    rows = df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+    return rows.select(F.posexplode(F.array(*[F.lit(c) for c in df.columns])).alias("position", "column_name"),
+                       "row_count").select(F.col("position").cast("int"), "column_name", "row_count")
+
+
+def period_range(df: DataFrame, column: str) -> DataFrame:
+    """Row count with the first and last value of ``column`` (text compares as text)."""
+    return df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"),
+                  F.min(column).alias("first_period"), F.max(column).alias("last_period"))
+
+
+def matched_range(df: DataFrame, column: str, predicate: Column) -> DataFrame:
+    """First and last value of ``column`` among rows matching ``predicate``."""
+    return df.agg(F.min(F.when(predicate, F.col(column))).alias("first_matched"),
+                  F.max(F.when(predicate, F.col(column))).alias("last_matched"))
+
+
 def null_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """NULL count per column in one pass: ``(column_name, null_count)``."""
     columns = list(columns or df.columns)
@@ -193,10 +213,11 @@ def sample_distinct(df: DataFrame, column: str, n: int = 8, group: str | None =
                     seed: int | None = None) -> DataFrame:
     """``n`` random distinct values of ``column`` (NULL counts as a value), per ``group``
     when given."""
-    keys = [group] if group else []
-    distinct = df.select(*keys, column).distinct()
+    distinct = df.select(*([group] if group else []), column).distinct()
     key = F.rand(seed) if seed is not None else F.rand()
-    w = Window.partitionBy(*keys).orderBy("_sample_key") if keys else Window.orderBy("_sample_key")
+    if not group:
+        return sample_rows(distinct, n, seed)
+    w = Window.partitionBy(group).orderBy("_sample_key")
     return (distinct.withColumn("_sample_key", key)
                     .withColumn("_pick", F.row_number().over(w))
                     .filter(F.col("_pick") <= n)

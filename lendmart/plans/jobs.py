@@ -443,3 +443,10 @@ def default_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model.write().overwrite().save(f"{Warehouse.for_session(spark).root}/models/default_risk")
     print(f"held-out area under ROC: {risk.held_out_auc(model, examples):.4f}")
     return risk.score(model, examples)
+
+
+def raw_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw statistics table's columns, by position, with the table's row count."""
+    raw = tables.read_statistics(spark, data_dir)
+    return reports.union_all([quality.table_shape(df).select(F.lit(name).alias("table_name"), "*")
+                              for name, df in raw.items()])

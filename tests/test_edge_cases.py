@@ -186,3 +186,11 @@ def test_top_labels_ties_and_nulls_last(spark):
     df = spark.createDataFrame([("b",), ("a",), (None,), ("c",), ("c",)], "measure_label string")
     got = [(r["rank"], r["label"]) for r in quality.top_labels(df, ["measure_label"], 3).orderBy("rank").collect()]
     assert got == [(1, "c"), (2, "a"), (3, "b")]
+
+
+def test_table_shape_and_ranges(spark):
+    df = spark.createDataFrame([("2020-01", 1), ("2019-12", None), (None, 3)], "p string, v int")
+    shape = [tuple(r) for r in quality.table_shape(df).orderBy("position").collect()]
+    assert shape == [(0, "p", 3), (1, "v", 3)]
+    assert tuple(quality.period_range(df, "p").first()) == (3, "2019-12", "2020-01")
+    assert tuple(quality.matched_range(df, "p", F.col("v").isNotNull()).first()) == ("2020-01", "2020-01")
