@@ -115,12 +115,14 @@ def duplicate_count(df: DataFrame, exclude: list[str] | tuple = ()) -> DataFrame
 
 
 def key_duplicate_count(df: DataFrame, key: str) -> DataFrame:
-    """Exact repeated rows plus repeated and conflicting keys, with one shuffle.
+    """Exact repeated rows plus repeated and conflicting keys.
 
-    Rows are hash-partitioned on ``key`` once; grouping by all columns and then by the key
-    both reuse that partitioning, so no second exchange is planned."""
+    Two aggregations, both combining per task before their shuffle: by all columns
+    (exact repeats collapse where they are read) and then by key over the distinct rows.
+    A key holding a large share of the rows therefore never lands in one task; the second
+    shuffle moves one partial row per key and task."""
     cols = df.columns
-    rows = df.repartition(key).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     keys = rows.groupBy(key).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
     return keys.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("total_rows"),

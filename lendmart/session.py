@@ -3,7 +3,6 @@ locations (warehouse root, checkpoint root) that jobs read from the session."""
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -69,16 +68,5 @@ def new_run_folder(parent: str, prefix: str) -> str:
     return f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path
-
-
 def local_os_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> None:
-    """Create a folder when the path is on the local file system (no-op elsewhere:
-    Spark writers create remote folders themselves)."""
-    if is_local_path(path):
-        os.makedirs(local_os_path(path), exist_ok=True)
