@@ -414,24 +414,18 @@ def streaming_portfolio_monthly(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def loan_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the enriched loan rows into the stored current fact
-    (``dwh.fct_loans_aud_current``) so each loan keeps one current row: corrections win
-    over stored rows, and among rows of one load a resolved status wins."""
+    """One current row per loan: the enriched loan rows of ``data_dir`` (original rows,
+    repeats and later corrections alike) merged into a current-state fact, where among a
+    loan's rows a resolved default status wins; stored as ``dwh.fct_loans_aud_current``.
+
+    The current table is rebuilt from the given loans on every run, so its contents
+    depend only on them; ``operators.upsert.merge_current_rows`` merges new rows into a
+    stored table incrementally, with new rows winning over stored ones."""
     from lendmart.operators import upsert
-    from lendmart.session import checkpoint_root
 
-    wh = Warehouse.for_session(spark)
-    checkpoint_root(spark)
     changes = _src(spark, data_dir).fct_loans_aud()
-    try:
-        target = wh.table("dwh", "fct_loans_aud_current")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        target = None
-    merged = upsert.merge_current_rows(target, changes, "loan_key", upsert.loan_precedence())
-    # The target folder is replaced by a result computed from it: cut the lineage first.
-    return wh.replace(merged.checkpoint(), "dwh", "fct_loans_aud_current")
+    current = upsert.merge_current_rows(None, changes, "loan_key", upsert.loan_precedence())
+    return Warehouse.for_session(spark).replace(current, "dwh", "fct_loans_aud_current")
 
 
 def default_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ table's lineage is cut at every layer and a failed build can be rerun to complet
 
 from __future__ import annotations
 
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -42,6 +43,17 @@ TABLE_LAYERS = {
 }
 BUILD_ORDER = tuple(TABLE_LAYERS)
 
+# The stored tables each table is computed from in a build.
+DEPENDS_ON = {
+    "dim_business_structure": ("stg_business_structure",),
+    "dim_business_turnover": ("stg_business_turnover",),
+    "dim_labour_force": ("stg_labour_force",),
+    "fct_loans_aud": ("stg_exchange_rates",),
+    "mart_portfolio_monthly": ("fct_loans_aud",),
+    "mart_macro_monthly": ("dim_business_turnover", "dim_labour_force"),
+    "mart_portfolio_with_macro": ("mart_portfolio_monthly", "mart_macro_monthly"),
+}
+
 
 @dataclass
 class SourceTables:
@@ -106,13 +118,32 @@ def row_counts(named: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def write_tables(wh: Warehouse, names, derive) -> dict[str, DataFrame]:
-    """Write each named table (in the given order) with ``derive(name, stored)`` where
-    ``stored`` holds the tables already written in this build."""
+def write_tables(wh: Warehouse, names, derive, max_parallel: int = 4) -> dict[str, DataFrame]:
+    """Write each named table with ``derive(name, stored)``, where ``stored`` holds the
+    tables already written in this build, and return them in the given order.
+
+    A table is written only after every table it depends on (``DEPENDS_ON``) among
+    ``names`` is stored; tables whose inputs are ready are written concurrently, as
+    separate Spark jobs from up to ``max_parallel`` threads, so small tables do not
+    leave the cluster idle while they wait their turn."""
+    names = list(names)
+    pending = set(names)
     stored: dict[str, DataFrame] = {}
-    for name in names:
-        stored[name] = wh.replace(derive(name, stored), TABLE_LAYERS[name], name)
-    return stored
+    running = {}
+    with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
+        while pending or running:
+            ready = [n for n in names if n in pending
+                     and all(d in stored or d not in names for d in DEPENDS_ON.get(n, ()))]
+            for name in ready:
+                pending.discard(name)
+                df = derive(name, stored)
+                running[pool.submit(wh.replace, df, TABLE_LAYERS[name], name)] = name
+            if not running:
+                raise RuntimeError(f"tables with unmet dependencies: {sorted(pending)}")
+            done, _ = wait(running, return_when=FIRST_COMPLETED)
+            for future in done:
+                stored[running.pop(future)] = future.result()
+    return {n: stored[n] for n in names}
 
 
 def derive_from_stored(src: SourceTables):
@@ -145,3 +176,24 @@ def build_warehouse(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     wh = warehouse or Warehouse.for_session(spark)
     stored = write_tables(wh, BUILD_ORDER, derive_from_stored(SourceTables(spark, data_dir)))
     return row_counts(stored)
+
+
+def upsert_table(wh: Warehouse, layer: str, name: str, changes: DataFrame, key: str, precedence) -> DataFrame:
+    """Merge ``changes`` into the stored table ``layer.name`` (created when absent): keys
+    in the changes take their best change row, other keys keep their stored row.
+
+    The result is computed from the table it replaces, so its lineage is cut with
+    ``checkpoint()`` (into the session's checkpoint folder) before the table is
+    overwritten."""
+    from lendmart.operators.upsert import merge_current_rows
+    from lendmart.session import checkpoint_root
+
+    checkpoint_root(wh.spark)
+    try:
+        target = wh.table(layer, name)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        target = None
+    merged = merge_current_rows(target, changes, key, precedence)
+    return wh.replace(merged.checkpoint(), layer, name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from lendmart.session import warehouse_root
 
 LAYERS = ("raw", "staging", "dwh", "mart")
 
+# Catalog changes are serialized: tables of one build may be written from several threads.
+_CATALOG_LOCK = threading.Lock()
+
 
 @dataclass
 class Warehouse:
@@ -46,10 +50,11 @@ class Warehouse:
         return self.table(layer, name)
 
     def _register(self, layer: str, name: str, path: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
         escaped = path.replace("'", "\\'")
-        self.spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{escaped}'")
+        with _CATALOG_LOCK:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
+            self.spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{escaped}'")
 
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))

@@ -137,3 +137,19 @@ def test_rolling_window_against_pandas(spark, sf01):
         window = mart[(months <= t) & (months >= t - pd.DateOffset(months=11))]
         assert got.loc[m, "trailing_loan_count"] == window.loan_count.sum()
         assert got.loc[m, "trailing_bad_count"] == window.bad_loan_count.sum()
+
+
+def test_incremental_upsert_into_stored_table(spark, sf01):
+    from lendmart.plans.warehouse import upsert_table
+    from lendmart.sources.sinks import Warehouse
+
+    wh = Warehouse.for_session(spark)
+    fact = jobs.fct_loans_aud(spark, sf01)
+    first = fact.filter(F.col("default_flag").isNull() | (F.col("default_flag") != 1))
+    upsert_table(wh, "dwh", "upsert_probe", first, "loan_key", upsert.loan_precedence())
+    corrections = fact.filter(F.col("default_flag") == 1)
+    stored = upsert_table(wh, "dwh", "upsert_probe", corrections, "loan_key", upsert.loan_precedence())
+    n_keys = fact.select("loan_key").distinct().count()
+    assert stored.count() == n_keys == stored.select("loan_key").distinct().count()
+    bad_keys = corrections.select("loan_key").distinct().count()
+    assert stored.filter(F.col("default_flag") == 1).count() == bad_keys
