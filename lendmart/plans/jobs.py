@@ -267,6 +267,7 @@ def build_fx_fact(spark: SparkSession, data_dir: str) -> DataFrame:
         return src.table(name)
 
     stored = write_tables(wh, ["stg_exchange_rates", "fct_loans_aud"], derive)
+    quality.value_counts(stored["fct_loans_aud"], "fx_match_status").show(truncate=False)
     quality.sample_rows(stored["fct_loans_aud"], 20).show(20, truncate=False)
     return reports.fx_report(stored["stg_exchange_rates"], stored["fct_loans_aud"]).select(
         "rate_rows", "first_rate_date", "last_rate_date", "loan_rows", "matched_loans", "missing_loans",
