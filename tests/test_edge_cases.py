@@ -22,7 +22,7 @@ def one_col(spark, values, name="v", dtype=T.StringType()):
 
 
 @pytest.mark.parametrize("line,expected", [
-    ("﻿MEASURE,Measure,Time Period,2020,%%,", ["measure", "measure_2", "time_period", "col_2020", "col", "col_2"]),
+    ("\ufeffMEASURE,Measure,Time Period,2020,%%,", ["measure", "measure_2", "time_period", "col_2020", "col", "col_2"]),
     ("a,a,a_2", ["a", "a_2", "a_2_2"]),
     ('"x, y",X Y,x__y', ["x_y", "x_y_2", "x_y_3"]),
 ])
