@@ -31,7 +31,6 @@ def spark(scratch):
 
     session = local_session("lendmart-tests", cores="4", shuffle_partitions=4, extra={
         "spark.lendmart.warehouse.dir": f"{scratch}/warehouse",
-        "spark.checkpoint.dir": f"{scratch}/checkpoints",
         "spark.sql.warehouse.dir": f"{scratch}/spark-warehouse",
     })
     yield session
