@@ -8,12 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmart.operators import analytics, fx, quality
+from lendmart.operators import analytics, fx, quality, series, sheets, upsert
 from lendmart.plans import reports
-from lendmart.plans.datasets import DATASETS, LABOUR_FORCE, BUSINESS_TURNOVER, BUSINESS_STRUCTURE
+from lendmart.plans import warehouse as layered
+from lendmart.plans.datasets import BUSINESS_STRUCTURE, BUSINESS_TURNOVER, DATASETS, LABOUR_FORCE
 from lendmart.plans.warehouse import SourceTables, write_tables
-from lendmart.sources import tables
-from lendmart.sources.sinks import Warehouse
+from lendmart.session import checkpoint_root, new_run_folder
+from lendmart.sources import csv_files, tables
+from lendmart.sources.sinks import Warehouse, write_csv
+from lendmart.streaming import enrichment, portfolio
 
 # The frequency column of each raw statistics table.
 FREQUENCY_COLUMN = {
@@ -234,9 +237,7 @@ def sample_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh every warehouse layer and report rows per table."""
-    from lendmart.plans.warehouse import build_warehouse as build
-
-    return build(spark, data_dir)
+    return layered.build_warehouse(spark, data_dir)
 
 
 def stage_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,8 +290,6 @@ MART_CHECKS = {
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three marts, report rows, month range and NULLs per checked metric, and
     show the 20 earliest months of the combined mart."""
-    from lendmart.operators import series
-
     src, wh = _src(spark, data_dir), Warehouse.for_session(spark)
 
     def derive(name, stored):
@@ -312,31 +311,22 @@ def _exports_path(spark: SparkSession, name: str) -> str:
 
 def locate_header_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header row of each exchange-rate report sheet."""
-    from lendmart.operators import sheets
-
     return sheets.header_rows(tables.read_sheet_rows(spark, data_dir))
 
 
 def sheet_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names of each sheet, from its header row."""
-    from lendmart.operators import sheets
-
     return sheets.column_names(tables.read_sheet_rows(spark, data_dir))
 
 
 def parse_sheet_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed date of every row below each sheet's header."""
-    from lendmart.operators import sheets
-
     return sheets.sheet_dates(tables.read_sheet_rows(spark, data_dir))
 
 
 def clean_rate_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean all sheets into one dated table of daily quotes, export it as CSV and show
     its first and last three rows and its shape."""
-    from lendmart.operators import sheets
-    from lendmart.sources.sinks import write_csv
-
     # The cleaned table has one row per sheet day and is read four times below: keep it.
     clean = sheets.clean_sheets(tables.read_sheet_rows(spark, data_dir)).cache()
     write_csv(clean, _exports_path(spark, "rates_clean_csv"))
@@ -347,9 +337,6 @@ def clean_rate_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned rate table as CSV and return the rows read back from it."""
-    from lendmart.operators import sheets
-    from lendmart.sources.sinks import write_csv
-
     clean = sheets.clean_sheets(tables.read_sheet_rows(spark, data_dir))
     path = _exports_path(spark, "rates_csv")
     write_csv(clean, path)
@@ -360,8 +347,6 @@ def rate_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_rates_from_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed daily rates from the cleaned sheets, series renamed through the series map;
     written to the raw layer and returned."""
-    from lendmart.operators import sheets
-
     grid = tables.read_sheet_rows(spark, data_dir)
     series_map = tables.read_table(spark, data_dir, "rate_series_map")
     typed = sheets.typed_rates(grid, series_map, list(tables.RATE_SERIES))
@@ -373,8 +358,6 @@ def raw_rates_from_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Safe, unique column names for the header line of every statistics file held as
     lines in ``stat_file_lines``."""
-    from lendmart.sources import csv_files
-
     lines = tables.read_table(spark, data_dir, "stat_file_lines")
     headers = lines.filter(F.col("line_no") == 1).select("file_name", F.col("line").alias("header_line"))
     return csv_files.normalize_headers(headers)
@@ -383,16 +366,12 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams and merges
 
 def _run_folder(spark: SparkSession, name: str) -> str:
-    from lendmart.session import checkpoint_root, new_run_folder
-
     return new_run_folder(checkpoint_root(spark), name)
 
 
 def incremental_loan_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the loan files of ``data_dir`` as a stream (static rates), appending to a
     fact folder; returns the appended fact once all present input is processed."""
-    from lendmart.streaming import enrichment
-
     run = _run_folder(spark, "loan-enrichment")
     query = enrichment.start_loan_enrichment(
         spark, data_dir, tables.read_fx_daily(spark, data_dir), f"{run}/fact", f"{run}/checkpoint",
@@ -404,8 +383,6 @@ def incremental_loan_enrichment(spark: SparkSession, data_dir: str) -> DataFrame
 def streaming_portfolio_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the monthly portfolio mart from the loan files of ``data_dir`` read as a
     stream; returns the stored mart once all present input is processed."""
-    from lendmart.streaming import portfolio
-
     run = _run_folder(spark, "portfolio-stream")
     query = portfolio.start_portfolio_stream(
         spark, data_dir, tables.read_fx_daily(spark, data_dir), f"{run}/mart", f"{run}/checkpoint",
@@ -422,8 +399,6 @@ def loan_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     The current table is rebuilt from the given loans on every run, so its contents
     depend only on them; ``operators.upsert.merge_current_rows`` merges new rows into a
     stored table incrementally, with new rows winning over stored ones."""
-    from lendmart.operators import upsert
-
     changes = _src(spark, data_dir).fct_loans_aud()
     current = upsert.merge_current_rows(None, changes, "loan_key", upsert.loan_precedence())
     return Warehouse.for_session(spark).replace(current, "dwh", "fct_loans_aud_current")
