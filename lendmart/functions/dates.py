@@ -29,9 +29,9 @@ def month_start(d: Column) -> Column:
 
 
 def month_from_parts(year: Column, month: Column) -> Column:
-    """First day of year-month; NULL when either part is NULL or out of range,
-    instead of the error ``make_date`` raises under ANSI mode."""
-    valid = year.between(1, 9999) & month.between(1, 12)
+    """First day of year-month; NULL when either part is NULL or the month is outside
+    1-12, instead of the error ``make_date`` raises under ANSI mode."""
+    valid = year.isNotNull() & month.between(1, 12)
     return F.when(valid, F.make_date(year, month, F.lit(1)))
 
 

@@ -93,9 +93,9 @@ def top_borrower_exposure(loans: DataFrame, k: int = 100) -> DataFrame:
     top = per_borrower.orderBy(F.desc("total_loan_amount_usd"), F.asc("borrower_profile_key")).limit(k)
     total = loans.agg(F.sum("loan_amount_usd").cast("double")).scalar()
     rank = F.row_number().over(Window.orderBy(F.desc("total_loan_amount_usd"), F.asc("borrower_profile_key")))
+    share = F.when(total != 0, F.col("total_loan_amount_usd").cast("double") / total)
     return top.select(rank.cast("int").alias("rank"), "borrower_profile_key", "loan_count",
-                      "total_loan_amount_usd",
-                      (F.col("total_loan_amount_usd").cast("double") / total).alias("share"))
+                      "total_loan_amount_usd", share.alias("share"))
 
 
 def monthly_amount_quantiles(loans: DataFrame, accuracy: int = 10_000) -> DataFrame:

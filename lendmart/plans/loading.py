@@ -13,9 +13,8 @@ from lendmart.sources.sinks import Warehouse
 
 
 def table_name_for(file_name: str) -> str:
-    """The raw table name of a file: its name without '.csv', made safe for the catalog."""
-    stem = re.sub(r"\.csv$", "", file_name, flags=re.IGNORECASE)
-    return re.sub(r"[^A-Za-z0-9_]", "_", stem).lower()
+    """The raw table name of a file: its name without '.csv'."""
+    return re.sub(r"\.csv$", "", file_name, flags=re.IGNORECASE)
 
 
 def load_statistics_files(spark: SparkSession, paths: str | list[str],

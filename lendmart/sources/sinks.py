@@ -52,9 +52,10 @@ class Warehouse:
     def _register(self, layer: str, name: str, path: str) -> None:
         escaped = path.replace("'", "\\'")
         with _CATALOG_LOCK:
+            ident = f"{layer}.`{name.replace('`', '``')}`"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-            self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-            self.spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{escaped}'")
+            self.spark.sql(f"DROP TABLE IF EXISTS {ident}")
+            self.spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION '{escaped}'")
 
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
