@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import io
 import posixpath
+import sys
 import zipfile
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.sources.tables import SHEET_GRID_SCHEMA
@@ -105,6 +107,11 @@ def _decode_batches(batches):
                 [{"source": source, "row_idx": i, "cells": cells} for i, cells in rows], schema=_ARROW_SCHEMA)
 
 
+# The decoder runs in Python workers: ship this module's code with each task, so the
+# workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def workbook_scan(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
     """The first sheet of every workbook in a folder as an untyped grid."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
