@@ -67,21 +67,23 @@ def profile_columns(df: DataFrame, columns: list[str] | None = None) -> DataFram
                           F.col("blank_count").cast("bigint")))
 
 
-def approx_profile_columns(df: DataFrame, rsd: float = 0.01, columns: list[str] | None = None) -> DataFrame:
-    """Approximate distinct count (HyperLogLog++, relative standard deviation ``rsd``) and
-    exact NULL count per column, in one scan.
-
-    Each value is reduced to a 64-bit hash (NULL kept as NULL) and rows are unpivoted to
-    ``(column_name, hash)``; each task keeps one sketch per column and only those sketches
-    are shuffled. Hashing avoids casting every value to text, and one sketch per group
-    keeps the generated code small (a single aggregate with one sketch per column does
-    not compile well at small ``rsd``)."""
+def approx_profile_columns(df: DataFrame, lg_config_k: int = 16, columns: list[str] | None = None) -> DataFrame:
+    """Approximate distinct count and exact NULL count per column, in one scan.
+
+    Each column's values are hashed to 64 bits (NULL stays NULL) and summarised by a
+    mergeable HyperLogLog sketch (``hll_sketch_agg`` with ``2 ** lg_config_k`` buckets;
+    relative standard error about 1.04 / sqrt(2 ** lg_config_k), 0.4% at the default).
+    Each task builds one sketch per column and only the sketches are shuffled and
+    merged, so the cost does not depend on how skewed or how distinct a column is."""
     columns = list(columns or df.columns)
     hashed = df.select(*[F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias(c) for c in columns])
-    return (hashed.unpivot([], columns, "column_name", "value")
-            .groupBy("column_name")
-            .agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"),
-                 F.count_if(F.col("value").isNull()).cast("bigint").alias("null_count")))
+    row = hashed.agg(*[F.hll_sketch_agg(c, lg_config_k).alias(f"s{i}") for i, c in enumerate(columns)],
+                     *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(columns)])
+    per_column = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                    F.hll_sketch_estimate(f"s{i}").cast("bigint").alias("approx_distinct"),
+                                    F.col(f"n{i}").cast("bigint").alias("null_count"))
+                           for i, c in enumerate(columns)])
+    return row.select(F.inline(per_column))
 
 
 def profile_tables(tables_by_name: dict[str, DataFrame]) -> DataFrame:
