@@ -116,26 +116,40 @@ def duplicate_count(df: DataFrame, exclude: list[str] | tuple = ()) -> DataFrame
     ).withColumn("duplicate_rows", F.col("total_rows") - F.col("distinct_rows"))
 
 
-def key_duplicate_count(df: DataFrame, key: str) -> DataFrame:
-    """Exact repeated rows plus repeated and conflicting keys.
+def key_versions(df: DataFrame, key: str) -> DataFrame:
+    """Per key: its rows (``deliveries``) and its distinct rows (``versions``, NULLs
+    comparing equal).
 
     Two aggregations, both combining per task before their shuffle: by all columns
     (exact repeats collapse where they are read) and then by key over the distinct rows.
     A key holding a large share of the rows therefore never lands in one task; the second
     shuffle moves one partial row per key and task."""
-    cols = df.columns
-    rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    keys = rows.groupBy(key).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return rows.groupBy(key).agg(F.sum("_n").cast("bigint").alias("deliveries"),
+                                 F.count(F.lit(1)).cast("bigint").alias("versions"))
+
+
+def key_duplicate_count(df: DataFrame, key: str) -> DataFrame:
+    """Exact repeated rows plus repeated keys (on more than one row) and conflicting keys
+    (whose rows are not all identical)."""
+    keys = key_versions(df, key)
     return keys.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
-        F.coalesce(F.sum("_variants"), F.lit(0)).cast("bigint").alias("distinct_rows"),
-        F.count_if(F.col("_rows") > 1).cast("bigint").alias("repeated_keys"),
-        F.count_if(F.col("_variants") > 1).cast("bigint").alias("conflicting_keys"),
+        F.coalesce(F.sum("deliveries"), F.lit(0)).cast("bigint").alias("total_rows"),
+        F.coalesce(F.sum("versions"), F.lit(0)).cast("bigint").alias("distinct_rows"),
+        F.count_if(F.col("deliveries") > 1).cast("bigint").alias("repeated_keys"),
+        F.count_if(F.col("versions") > 1).cast("bigint").alias("conflicting_keys"),
     ).select("total_rows", "distinct_rows",
              (F.col("total_rows") - F.col("distinct_rows")).alias("duplicate_rows"),
              "repeated_keys", "conflicting_keys")
 
 
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """Keys delivered on more than one row: ``(key, deliveries, versions, conflicting)``,
+    ``conflicting`` meaning the deliveries disagree."""
+    return (key_versions(df, key).filter(F.col("deliveries") > 1)
+                                 .withColumn("conflicting", F.col("versions") > 1))
+
+
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Frequency of each value, largest first (ties by value, NULL last); NULL is a group."""
     return (df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))

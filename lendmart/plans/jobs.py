@@ -420,3 +420,10 @@ def raw_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.read_statistics(spark, data_dir)
     return reports.union_all([quality.table_shape(df).select(F.lit(name).alias("table_name"), "*")
                               for name, df in raw.items()])
+
+
+def rate_date_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rate dates delivered more than once, with the number of deliveries, the
+    number of distinct versions and whether they disagree. Every delivery counts in the
+    monthly mean rate, so repeated and revised dates are worth seeing."""
+    return quality.repeated_keys(tables.read_fx_daily(spark, data_dir), "rate_date")
