@@ -26,8 +26,9 @@ def load_statistics_files(spark: SparkSession, paths: str | list[str],
     driver; each file is then read and written by its own Spark job, since every file
     has its own schema. Malformed quoting fails the load."""
     wh = warehouse or Warehouse.for_session(spark)
-    csv_files.check_quoting(spark, paths)
-    headers = csv_files.header_lines(spark, paths)
+    facts = csv_files.checked_headers(spark, paths)
+    headers = spark.createDataFrame([(r["file_path"], r["header_line"]) for r in facts],
+                                    "file_path string, header_line string")
     per_file = (csv_files.normalize_headers(headers, file_col="file_path")
                 .withColumnRenamed("file_name", "file_path")
                 .groupBy("file_path")
