@@ -89,3 +89,88 @@ def test_typed_rates_round_half_up(spark):
     assert str(r["aud_to_usd"]) == "0.123457" and r["aud_to_jpy"] is None
     assert typed.columns == ["rate_date"] + list(RATE_SERIES)
     assert dict(typed.dtypes)["aud_to_usd"] == "decimal(18,6)"
+
+
+def _py_clean(grid_rows):
+    """The cleaning rules in plain Python: header row, names, dates, plain numbers,
+    dropping columns without any value, sorting by date."""
+    import re
+    from datetime import date, datetime, timedelta
+
+    by_source = {}
+    for source, row_idx, cells in grid_rows:
+        by_source.setdefault(source, {})[row_idx] = cells or []
+
+    def text(c):
+        return None if c is None else c["text"]
+
+    def strip(t):
+        return None if t is None else re.sub(r"^\s+|\s+$", "", t)
+
+    forms = [(r"\d{4}-\d{2}-\d{2}", "%Y-%m-%d"), (r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", "%Y-%m-%d %H:%M:%S"),
+             (r"\d{1,2}-[A-Za-z]{3}-\d{4}", "%d-%b-%Y"), (r"\d{1,2}/\d{1,2}/\d{4}", "%d/%m/%Y"),
+             (r"\d{1,2}-\d{1,2}-\d{4}", "%d-%m-%Y"), (r"\d{1,2} [A-Za-z]{3} \d{4}", "%d %b %Y")]
+
+    def to_date(c):
+        if c is None or c["text"] is None:
+            return None
+        if c["is_number"]:
+            n = float(c["text"])
+            return date(1899, 12, 30) + timedelta(days=int(n // 1)) if 1 <= n <= 2958465 else None
+        t = strip(c["text"])
+        for rx, fmt in forms:
+            if re.fullmatch(rx, t):
+                try:
+                    return datetime.strptime(t, fmt).date()
+                except ValueError:
+                    pass
+        return None
+
+    def number(c):
+        t = strip(text(c))
+        return float(t) if t is not None and re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", t) else None
+
+    out, seen_names = [], {}
+    for source, rows in by_source.items():
+        hits = [i for i, cells in rows.items() if cells and strip(text(cells[0])) is not None
+                and strip(text(cells[0])).lower() == "series id"]
+        header = min(hits) if hits else 10
+        width = max(len(c) for c in rows.values())
+        hcells = rows.get(header, [])
+        names = []
+        for p in range(width):
+            t = strip(text(hcells[p])) if p < len(hcells) else None
+            base = "rate_date" if p == 0 else (f"col_{p}" if t in (None, "", "nan", "None") else t)
+            name, k = base, 2
+            while name in names:
+                name, k = f"{base}_{k}", k + 1
+            names.append(name)
+        for i, cells in rows.items():
+            if i <= header:
+                continue
+            d = to_date(cells[0] if cells else None)
+            if d is None:
+                continue
+            vals = {names[p]: number(cells[p]) for p in range(1, len(cells))}
+            for p, n in enumerate(names[1:], start=1):
+                seen_names.setdefault(n, p)
+                seen_names[n] = min(seen_names[n], p)
+            out.append((d, vals))
+    kept = sorted({n for _, v in out for n, x in v.items() if x is not None}, key=lambda n: (seen_names[n], n))
+    rows = [(d.isoformat(),) + tuple(v.get(n) for n in kept) for d, v in out]
+    return ["rate_date"] + kept, sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_clean_matches_python_rules(spark, folder):
+    import os
+
+    from tests.conftest import data_root
+
+    g = read_sheet_rows(spark, os.path.join(data_root(), folder))
+    rows = [(r["source"], r["row_idx"], [None if c is None else c.asDict() for c in r["cells"]]) for r in g.collect()]
+    columns, expected = _py_clean(rows)
+    clean = sheets.clean_sheets(g)
+    assert clean.columns == columns
+    got = sorted((tuple(r) for r in clean.collect()), key=lambda r: tuple((x is None, str(x)) for x in r))
+    assert got == expected
