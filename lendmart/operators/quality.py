@@ -48,23 +48,10 @@ def null_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 def profile_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Exact distinct count (non-NULL values, compared exactly) and blank count (NULL or
-    exactly the empty string) per column.
-
-    Blank counts come from one aggregate pass. Distinct counts unpivot to
-    ``(column, value)`` and group twice; the first grouping combines per task before the
-    shuffle, so a column with one value everywhere moves one row per task."""
-    columns = list(columns or df.columns)
-    blanks = (df.agg(*[F.count_if(F.col(c).isNull() | (F.col(c).cast("string") == "")).alias(c)
-                       for c in columns])
-                .unpivot([], columns, "column_name", "blank_count"))
-    distinct = (_unpivot_rows(df, columns)
-                .filter(F.col("value").isNotNull())
-                .distinct()
-                .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
-    return (blanks.join(distinct, "column_name", "left")
-                  .select("column_name",
-                          F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
-                          F.col("blank_count").cast("bigint")))
+    exactly the empty string) per column: ``(column_name, distinct_count, blank_count)``.
+    See :func:`profile_tables`."""
+    table = df.select(*columns) if columns else df
+    return profile_tables({"": table}).drop("table_name")
 
 
 def approx_profile_columns(df: DataFrame, lg_config_k: int = 16, columns: list[str] | None = None) -> DataFrame:
