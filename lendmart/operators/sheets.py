@@ -30,47 +30,58 @@ def _cell(i) -> Column:
     return F.get(F.col("cells"), i)
 
 
-def header_rows(grid: DataFrame, default_row: int = DEFAULT_HEADER_ROW) -> DataFrame:
-    """``(source, header_row_idx)``: the first row whose first cell, stripped of
-    surrounding white space and lower-cased, is 'series id'; else ``default_row``. A
-    source with neither fails the job, naming the source."""
+def sheet_layout(grid: DataFrame, default_row: int = DEFAULT_HEADER_ROW) -> DataFrame:
+    """One aggregate pass over the grid giving, per source, ``header_row_idx``,
+    ``header_cells`` and ``width`` (cells in the widest row).
+
+    The header row is the first row whose first cell, stripped of surrounding white
+    space and lower-cased, is 'series id'; else ``default_row``. A source with neither
+    fails the job, naming the source."""
     label = F.lower(strip_space(_cell(0)["text"]))
+    hit = label == HEADER_LABEL
     agg = grid.groupBy("source").agg(
-        F.min(F.when(label == HEADER_LABEL, F.col("row_idx"))).alias("_hit"),
-        F.max(F.col("row_idx") == default_row).alias("_has_default"))
+        F.min(F.when(hit, F.col("row_idx"))).alias("_hit"),
+        F.min_by("cells", F.when(hit, F.col("row_idx"))).alias("_hit_cells"),
+        F.max(F.when(F.col("row_idx") == default_row, F.col("cells"))).alias("_default_cells"),
+        F.max(F.col("row_idx") == default_row).alias("_has_default"),
+        F.max(F.size("cells")).alias("width"))
     missing = F.concat(F.lit("no header row found in sheet "), F.col("source"))
     header = (F.when(F.col("_hit").isNotNull(), F.col("_hit"))
                .when(F.col("_has_default"), F.lit(default_row).cast("bigint"))
                .otherwise(F.raise_error(missing)))
-    return agg.select("source", header.cast("bigint").alias("header_row_idx"))
+    return agg.select("source", header.cast("bigint").alias("header_row_idx"),
+                      F.when(F.col("_hit").isNotNull(), F.col("_hit_cells"))
+                       .otherwise(F.col("_default_cells")).alias("header_cells"),
+                      "width")
+
+
+def header_rows(grid: DataFrame, default_row: int = DEFAULT_HEADER_ROW) -> DataFrame:
+    """``(source, header_row_idx)`` for every sheet (see :func:`sheet_layout`)."""
+    return sheet_layout(grid, default_row).select("source", "header_row_idx")
 
 
 def _with_header(grid: DataFrame, headers: DataFrame) -> DataFrame:
-    return grid.join(bounded_broadcast(headers), "source")
+    return grid.join(bounded_broadcast(headers.select("source", "header_row_idx")), "source")
 
 
-def column_names(grid: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def column_names(grid: DataFrame, layout: DataFrame | None = None) -> DataFrame:
     """``(source, position, column_name)`` for positions 0 .. widest row - 1.
 
     Position 0 is 'rate_date'; others take the stripped header text, or
     ``col_<position>`` when the cell is missing, empty, 'nan' or 'None'; repeats get
-    '_2', '_3', ... in order."""
-    headers = headers if headers is not None else header_rows(grid)
-    g = _with_header(grid, headers)
-    per_source = g.groupBy("source").agg(
-        F.max(F.size("cells")).alias("_width"),
-        F.max(F.when(F.col("row_idx") == F.col("header_row_idx"), F.col("cells"))).alias("_header"))
+    '_2', '_3', ... in order. Computed from the per-source layout, one row per sheet."""
+    layout = layout if layout is not None else sheet_layout(grid)
 
     def name_at(i: Column) -> Column:
-        text = strip_space(F.get(F.col("_header"), i)["text"])
+        text = strip_space(F.get(F.col("header_cells"), i)["text"])
         nameless = text.isNull() | text.isin(*NAMELESS_HEADERS)
         fallback = F.concat(F.lit("col_"), i.cast("string"))
         return F.when(i == 0, F.lit("rate_date")).when(nameless, fallback).otherwise(text)
 
-    names = unique_names(F.transform(F.sequence(F.lit(0), F.col("_width") - 1), name_at))
-    return (per_source.filter(F.col("_width") > 0)
-                      .select("source", F.posexplode(names).alias("position", "column_name"))
-                      .select("source", F.col("position").cast("int"), "column_name"))
+    names = unique_names(F.transform(F.sequence(F.lit(0), F.col("width") - 1), name_at))
+    return (layout.filter(F.col("width") > 0)
+                  .select("source", F.posexplode(names).alias("position", "column_name"))
+                  .select("source", F.col("position").cast("int"), "column_name"))
 
 
 def data_rows(grid: DataFrame, headers: DataFrame | None = None) -> DataFrame:
@@ -91,10 +102,10 @@ def sheet_dates(grid: DataFrame) -> DataFrame:
 
 
 def _per_source_facts(grid: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Header rows and column names, cached: both are small (one row per source, or per
+    """Sheet layouts and column names, cached: both are small (one row per source, or per
     source and position) and are read several times by the cleaning plans."""
-    headers = header_rows(grid).cache()
-    return headers, column_names(grid, headers).cache()
+    layout = sheet_layout(grid).cache()
+    return layout, column_names(grid, layout).cache()
 
 
 def _position_maps(names: DataFrame) -> DataFrame:
