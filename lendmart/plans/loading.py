@@ -43,3 +43,18 @@ def load_statistics_files(spark: SparkSession, paths: str | list[str],
         counts.append(stored.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
                             .select(F.lit(table).alias("table_name"), "row_count"))
     return union_all(counts)
+
+
+def clean_rate_workbooks(spark: SparkSession, workbook_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """Clean a folder of exchange-rate report workbooks into one dated table of daily
+    quotes (one double column per series with values) and, when ``csv_dir`` is given,
+    export it there as CSV. Workbooks are decoded one per task; cleaning is the grid
+    cleaning of ``operators.sheets``."""
+    from lendmart.operators.sheets import clean_sheets
+    from lendmart.sources.sinks import write_csv
+    from lendmart.sources.workbook import workbook_scan
+
+    clean = clean_sheets(workbook_scan(spark, workbook_dir))
+    if csv_dir is not None:
+        write_csv(clean, csv_dir)
+    return clean

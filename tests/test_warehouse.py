@@ -3,6 +3,7 @@ rather than append, and the physical plans of the key joins and scans."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from lendmart.plans import jobs
@@ -48,3 +49,17 @@ def test_no_python_in_the_warehouse_plans(spark, sf01):
     for name in ("fct_loans_aud", "mart_portfolio_with_macro", "stg_labour_force", "profile_raw_columns"):
         plan = _plan(getattr(jobs, name)(spark, sf01))
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "MapInArrow" not in plan
+
+
+@pytest.mark.parametrize("name", ["mart_portfolio_monthly", "top_borrower_exposure", "monthly_amount_quantiles",
+                                  "approx_profile_columns", "loan_duplicate_count", "portfolio_by_year_purpose"])
+def test_loan_aggregates_combine_before_shuffling(spark, sf01, name):
+    """Every exchange over loan rows is fed by a partial aggregate, so a hot key moves one
+    partial row per task; no window runs over unaggregated loans."""
+    plan = jobs.__dict__[name](spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_" in plan
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line and i + 1 < len(lines):
+            below = "\n".join(lines[i + 1:i + 4])
+            assert "HashAggregate" in below or "ObjectHashAggregate" in below or "SortAggregate" in below, line
