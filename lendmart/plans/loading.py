@@ -18,9 +18,12 @@ def table_name_for(file_name: str) -> str:
 
 
 def load_statistics_files(spark: SparkSession, paths: str | list[str],
-                          warehouse: Warehouse | None = None, multi_line: bool = True) -> DataFrame:
+                          warehouse: Warehouse | None = None, multi_line: bool = True,
+                          manifest: dict[str, str] | None = None) -> DataFrame:
     """Load each CSV file into its own raw table, every column text and named by the
     normalized header, replacing any earlier table; report ``(table_name, row_count)``.
+    Tables are named after their files (without '.csv') unless ``manifest`` maps a file
+    name to a table name.
 
     The header names of all files are computed in one job and only those names reach the
     driver; each file is then read and written by its own Spark job, since every file
@@ -38,7 +41,8 @@ def load_statistics_files(spark: SparkSession, paths: str | list[str],
     for row in sorted(per_file, key=lambda r: r["file_path"]):
         path = row["file_path"]
         columns = [c["column_name"] for c in row["cols"]]
-        table = table_name_for(path.rsplit("/", 1)[-1])
+        file_name = path.rsplit("/", 1)[-1]
+        table = (manifest or {}).get(file_name) or table_name_for(file_name)
         stored = wh.replace(csv_files.read_csv_text(spark, path, columns, multi_line), "raw", table)
         counts.append(stored.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
                             .select(F.lit(table).alias("table_name"), "row_count"))
