@@ -43,14 +43,19 @@ def merge_changed_months(spark: SparkSession, mart_dir: str, changed: DataFrame,
     """Write version ``batch_id`` of the mart: the newest earlier version with the
     changed months replaced (the NULL month included, matched null-safely)."""
     _, previous = _latest_version(spark, mart_dir, before=batch_id)
-    changed = changed.select("issue_month", *PORTFOLIO_METRICS)
-    if previous is None:
-        merged = changed
-    else:
-        kept = previous.join(changed.select("issue_month"),
-                             previous["issue_month"].eqNullSafe(changed["issue_month"]), "left_anti")
-        merged = kept.unionByName(changed)
-    merged.coalesce(1).write.mode("overwrite").parquet(f"{mart_dir}/{VERSION}={batch_id}")
+    # The batch is read twice below; keep its few rows (one per changed month) instead of
+    # running the stateful aggregation again.
+    changed = changed.select("issue_month", *PORTFOLIO_METRICS).persist()
+    try:
+        if previous is None:
+            merged = changed
+        else:
+            kept = previous.join(changed.select("issue_month"),
+                                 previous["issue_month"].eqNullSafe(changed["issue_month"]), "left_anti")
+            merged = kept.unionByName(changed)
+        merged.coalesce(1).write.mode("overwrite").parquet(f"{mart_dir}/{VERSION}={batch_id}")
+    finally:
+        changed.unpersist()
 
 
 def start_portfolio_stream(spark: SparkSession, source_dir: str, fx_daily: DataFrame, mart_dir: str,
