@@ -194,3 +194,18 @@ def test_table_shape_and_ranges(spark):
     assert shape == [(0, "p", 3), (1, "v", 3)]
     assert tuple(quality.period_range(df, "p").first()) == (3, "2019-12", "2020-01")
     assert tuple(quality.matched_range(df, "p", F.col("v").isNotNull()).first()) == ("2020-01", "2020-01")
+
+
+def test_value_counts_order(spark):
+    df = spark.createDataFrame([("b",), ("a",), (None,), ("b",), (None,), ("c",)], "s string")
+    got = [tuple(r) for r in quality.value_counts(df, "s").collect()]
+    assert got == [("b", 2), (None, 2), ("a", 1), ("c", 1)]
+
+
+def test_first_periods_and_head_tail_order(spark):
+    rows = [(dt.date(2020, m, 1), m) for m in (5, 1, 3, 2, 4)] + [(None, 0)]
+    df = spark.createDataFrame(rows, "d date, v int")
+    assert [r["v"] for r in quality.first_periods(df, "d", 3).collect()] == [1, 2, 3]
+    assert [r["v"] for r in quality.first_periods(df, "d", 6).collect()][-1] == 0
+    ht = [r["v"] for r in quality.head_and_tail(df.filter("d is not null"), "d", 2).collect()]
+    assert ht == [1, 2, 5, 4]
