@@ -71,8 +71,15 @@ def is_held_out(key) -> F.Column:
 
 def train(loans: DataFrame) -> tuple[PipelineModel, DataFrame]:
     """Fit on labelled keys that are not held out; return the model and the prepared
-    examples of every key."""
-    examples = _prepared(loan_examples(loans))
+    examples of every key.
+
+    The examples (one row per loan key) are used for fitting, evaluation and scoring, so
+    they are checkpointed once into the session's checkpoint folder instead of being
+    re-aggregated from the loans for each use."""
+    from lendmart.session import checkpoint_root
+
+    checkpoint_root(loans.sparkSession)
+    examples = _prepared(loan_examples(loans)).checkpoint()
     training = examples.filter(F.col("label").isNotNull() & ~is_held_out("loan_key"))
     return build_pipeline().fit(training), examples
 
