@@ -117,3 +117,35 @@ def test_enrichment_laws(spark, loan_rows, rate_rows):
                 assert abs(row["loan_amount_aud"] - a * row["usd_to_aud"]) < 1e-6 * max(1, row["loan_amount_aud"])
         else:
             assert row["usd_to_aud"] is None and row["loan_amount_aud"] is None
+
+
+def py_add_months(d, k):
+    import calendar
+
+    y, m = divmod(d.month - 1 + k, 12)
+    y, m = d.year + y, m + 1
+    return dt.date(y, m, min(d.day, calendar.monthrange(y, m)[1]))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 40), st.sampled_from([1, 15, 28, 29, 30, 31]), st.integers(0, 9),
+                          st.one_of(st.none(), st.integers(0, 500))), min_size=1, max_size=30, unique_by=lambda t: t[:2]))
+def test_trailing_window_matches_python(spark, rows):
+    import calendar
+
+    from lendmart.operators.analytics import trailing_months
+
+    data = []
+    for mi, day, n, amount in rows:
+        y, m = divmod(mi, 12)
+        y, m = 2014 + y, m + 1
+        d = dt.date(y, m, min(day, calendar.monthrange(y, m)[1]))
+        data.append((d, n, amount))
+    data = list({d: (d, n, a) for d, n, a in data}.values())
+    mart = spark.createDataFrame(data, "issue_month date, loan_count bigint, amount bigint")
+    got = {r["issue_month"]: (r["n"], r["a"]) for r in
+           trailing_months(mart, "issue_month", {"n": "loan_count", "a": "amount"}).collect()}
+    for d, _, _ in data:
+        lo = py_add_months(d, -11)
+        window = [(n, a) for e, n, a in data if lo <= e <= d]
+        assert got[d] == (sum(n for n, _ in window), sum(a or 0 for _, a in window))
