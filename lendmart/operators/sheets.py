@@ -167,8 +167,4 @@ def typed_rates(grid: DataFrame, series_map: DataFrame, targets: list[str]) -> D
                     .agg(F.map_from_entries(F.collect_list(F.struct("target", "position"))).alias("positions")))
     dated = data_rows(grid, headers).filter(F.col("rate_date").isNotNull())
     rows = dated.join(bounded_broadcast(mapping), "source", "left")
-    return (rows.select("rate_date",
-                        *[F.round(_value_of(t), 6).cast("decimal(18,6)").alias(t) for t in targets],
-                        F.col("source").alias("_source"), F.col("row_idx").alias("_row"))
-                .orderBy("rate_date", "_source", "_row")
-                .drop("_source", "_row"))
+    return rows.select("rate_date", *[F.round(_value_of(t), 6).cast("decimal(18,6)").alias(t) for t in targets])
