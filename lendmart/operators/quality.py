@@ -175,11 +175,11 @@ def raw_inspection(df: DataFrame, freq_column: str, period: str = "time_period",
         F.count_if(F.col(value).isNull()).cast("bigint").alias("null_values"),
         F.count_if(F.col(value).isNotNull() & ~F.coalesce(is_plain_number(F.col(value)), F.lit(False)))
          .cast("bigint").alias("non_numeric_values"),
-    ).withColumn("_one", F.lit(1))
+    )
     mix = (df.groupBy(freq_column).agg(F.count(F.lit(1)).alias("n"))
-             .agg(frequency_mix(freq_column).alias("freq_mix"))
-             .withColumn("_one", F.lit(1)))
-    return metrics.join(mix, "_one", "left").select(
+             .agg(frequency_mix(freq_column).alias("freq_mix")))
+    union = metrics.unionByName(mix, allowMissingColumns=True)
+    return union.agg(*[F.max(c).alias(c) for c in union.columns]).select(
         F.lit(len(df.columns)).cast("int").alias("column_count"), "row_count", "first_period",
         "last_period", "null_values", "non_numeric_values", "freq_mix")
 

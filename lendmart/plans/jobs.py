@@ -109,13 +109,13 @@ def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrichment keeps one row per loan row, and month keys fall on day one."""
     src = _src(spark, data_dir)
-    before = src.loans().agg(F.count(F.lit(1)).cast("bigint").alias("rows_before")).withColumn("_one", F.lit(1))
+    before = src.loans().agg(F.count(F.lit(1)).cast("bigint").alias("rows_before"))
     m = F.col("issue_month")
     after = src.fct_loans_aud().agg(
         F.count(F.lit(1)).cast("bigint").alias("rows_after"),
         F.count_if(m.isNotNull() & (m != F.trunc(m, "month"))).cast("bigint").alias("off_day_months"),
-        F.count_if(m.isNull()).cast("bigint").alias("null_months")).withColumn("_one", F.lit(1))
-    j = before.join(after, "_one")
+        F.count_if(m.isNull()).cast("bigint").alias("null_months"))
+    j = reports.side_by_side([before, after])
     same = F.col("rows_before") == F.col("rows_after")
     return j.select("rows_before", "rows_after", same.alias("same_count"), "off_day_months",
                     "null_months", (same & (F.col("off_day_months") == 0)).alias("ok"))
@@ -176,15 +176,15 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     src = _src(spark, data_dir)
     parts = []
     for d in DATASETS:
-        raw = src.raw(d).agg(F.count(F.lit(1)).cast("bigint").alias("raw_rows"))
-        stg = src.staged(d).agg(F.count(F.lit(1)).cast("bigint").alias("staged_rows"),
-                                F.count_if(F.col("obs_value").isNull()).cast("bigint").alias("staged_nulls"))
-        cur = src.curated(d).agg(F.count(F.lit(1)).cast("bigint").alias("curated_rows"))
-        row = (raw.withColumn("dataset", F.lit(d.name))
-                  .join(stg.withColumn("dataset", F.lit(d.name)), "dataset")
-                  .join(cur.withColumn("dataset", F.lit(d.name)), "dataset"))
-        parts.append(row)
-    r = reports.union_all(parts)
+        tag = F.lit(d.name).alias("dataset")
+        parts += [
+            src.raw(d).agg(F.count(F.lit(1)).cast("bigint").alias("raw_rows")).select(tag, "*"),
+            src.staged(d).agg(F.count(F.lit(1)).cast("bigint").alias("staged_rows"),
+                              F.count_if(F.col("obs_value").isNull()).cast("bigint").alias("staged_nulls"))
+                         .select(tag, "*"),
+            src.curated(d).agg(F.count(F.lit(1)).cast("bigint").alias("curated_rows")).select(tag, "*"),
+        ]
+    r = reports.side_by_side(parts, key="dataset")
     a = F.col("raw_rows") == F.col("staged_rows")
     b = F.col("curated_rows") == F.col("staged_rows") - F.col("staged_nulls")
     return r.select("dataset", "raw_rows", "staged_rows", "staged_nulls", "curated_rows",

@@ -12,6 +12,16 @@ from lendmart.operators import quality
 from lendmart.operators.fx import MATCHED, MISSING
 
 
+def side_by_side(frames: list[DataFrame], key: str | None = None) -> DataFrame:
+    """Set the columns of one-row aggregates side by side (one row per ``key`` value when
+    given) without a join: the rows are unioned, missing columns NULL, and each column
+    keeps its one non-NULL value in a single small aggregate."""
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    cols = [c for c in union.columns if c != key]
+    values = [F.max(c).alias(c) for c in cols]
+    return union.groupBy(key).agg(*values) if key else union.agg(*values)
+
+
 def staging_report(table_name: str, staged: DataFrame) -> DataFrame:
     """Rows, period range, NULL values, failed parses and duplicates of a staged table.
 
@@ -52,7 +62,7 @@ def fx_report(rates: DataFrame, fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("rate_rows"),
         F.min("rate_date").alias("first_rate_date"),
         F.max("rate_date").alias("last_rate_date"),
-    ).withColumn("_one", F.lit(1))
+    )
     matched = F.col("fx_match_status") == MATCHED
     f = fact.agg(
         F.count(F.lit(1)).cast("bigint").alias("loan_rows"),
@@ -64,8 +74,8 @@ def fx_report(rates: DataFrame, fact: DataFrame) -> DataFrame:
         F.max(F.when(matched, F.col("issue_month"))).alias("last_matched_month"),
         F.sum("loan_amount_usd").alias("total_loan_amount_usd"),
         F.sum("loan_amount_aud").alias("total_loan_amount_aud"),
-    ).withColumn("_one", F.lit(1))
-    return r.join(f, "_one").drop("_one")
+    )
+    return side_by_side([r, f]).select(*r.columns, *f.columns)
 
 
 def mart_report(table_name: str, mart: DataFrame, month: str, metrics: list[str]) -> DataFrame:
