@@ -63,3 +63,10 @@ def test_loan_aggregates_combine_before_shuffling(spark, sf01, name):
         if "Exchange hashpartitioning" in line and i + 1 < len(lines):
             below = "\n".join(lines[i + 1:i + 4])
             assert "HashAggregate" in below or "ObjectHashAggregate" in below or "SortAggregate" in below, line
+
+
+@pytest.mark.parametrize("name", ["reconcile_layers", "grain_check", "inspect_raw_tables", "match_coverage",
+                                  "mart_portfolio_with_macro", "top_borrower_exposure", "macro_loan_correlation"])
+def test_no_cartesian_joins(spark, sf001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
