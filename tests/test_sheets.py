@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from lendmart.operators import sheets
 from lendmart.sources.tables import SHEET_GRID_SCHEMA, read_sheet_rows
