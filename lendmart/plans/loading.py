@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ def table_name_for(file_name: str) -> str:
 
 def load_statistics_files(spark: SparkSession, paths: str | list[str],
                           warehouse: Warehouse | None = None, multi_line: bool = True,
-                          manifest: dict[str, str] | None = None) -> DataFrame:
+                          manifest: dict[str, str] | None = None, max_parallel: int = 4) -> DataFrame:
     """Load each CSV file into its own raw table, every column text and named by the
     normalized header, replacing any earlier table; report ``(table_name, row_count)``.
     Tables are named after their files (without '.csv') unless ``manifest`` maps a file
@@ -27,7 +28,8 @@ def load_statistics_files(spark: SparkSession, paths: str | list[str],
 
     The header names of all files are computed in one job and only those names reach the
     driver; each file is then read and written by its own Spark job, since every file
-    has its own schema. Malformed quoting fails the load."""
+    has its own schema, with up to ``max_parallel`` files loading at once. Malformed
+    quoting fails the load."""
     wh = warehouse or Warehouse.for_session(spark)
     facts = csv_files.checked_headers(spark, paths)
     headers = spark.createDataFrame([(r["file_path"], r["header_line"]) for r in facts],
@@ -37,15 +39,19 @@ def load_statistics_files(spark: SparkSession, paths: str | list[str],
                 .groupBy("file_path")
                 .agg(F.sort_array(F.collect_list(F.struct("position", "column_name"))).alias("cols"))
                 .collect())
-    counts = []
-    for row in sorted(per_file, key=lambda r: r["file_path"]):
+
+    def load(row) -> DataFrame:
         path = row["file_path"]
         columns = [c["column_name"] for c in row["cols"]]
         file_name = path.rsplit("/", 1)[-1]
         table = (manifest or {}).get(file_name) or table_name_for(file_name)
         stored = wh.replace(csv_files.read_csv_text(spark, path, columns, multi_line), "raw", table)
-        counts.append(stored.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-                            .select(F.lit(table).alias("table_name"), "row_count"))
+        return (stored.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+                      .select(F.lit(table).alias("table_name"), "row_count"))
+
+    # Files are independent: their loads run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
+        counts = list(pool.map(load, sorted(per_file, key=lambda r: r["file_path"])))
     return union_all(counts)
 
 
