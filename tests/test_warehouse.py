@@ -70,3 +70,25 @@ def test_loan_aggregates_combine_before_shuffling(spark, sf01, name):
 def test_no_cartesian_joins(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_rerun_after_a_failed_build_completes_it(spark, sf001, scratch):
+    from lendmart.plans.warehouse import (BUILD_ORDER, SourceTables, derive_from_stored, row_counts,
+                                          write_tables)
+    from lendmart.sources.sinks import Warehouse
+
+    wh = Warehouse(spark, f"{scratch}/rerun-warehouse")
+    derive = derive_from_stored(SourceTables(spark, sf001))
+
+    def failing(name, stored):
+        if name == "mart_macro_monthly":
+            raise RuntimeError("stopped on purpose")  # a made-up failure for the test
+        return derive(name, stored)
+
+    with pytest.raises(RuntimeError, match="on purpose"):
+        write_tables(wh, BUILD_ORDER, failing)
+    stored = write_tables(wh, BUILD_ORDER, derive)
+    counts = {r["table_name"]: r["row_count"] for r in row_counts(stored).collect()}
+    assert set(counts) == set(BUILD_ORDER)
+    assert counts["fct_loans_aud"] == spark.read.parquet(f"{sf001}/loans.parquet").count()
+    assert counts["mart_portfolio_with_macro"] == counts["mart_portfolio_monthly"]
