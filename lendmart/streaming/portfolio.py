@@ -7,7 +7,7 @@ state holds one row per issue month, which the calendar bounds.
 
 In update mode each micro-batch emits the full current figures of the months it
 changed. ``foreachBatch`` merges them into the stored mart as a new version,
-``version = batch id``, computed from the newest earlier version. A replayed batch
+``version = batch id``, computed from version ``batch id - 1``. A replayed batch
 rewrites its own version from the same inputs, so restarts never double count.
 """
 
@@ -24,25 +24,39 @@ from lendmart.streaming.enrichment import loan_stream
 VERSION = "version"
 
 
-def _latest_version(spark: SparkSession, mart_dir: str, before: int | None = None):
+def _latest_version(spark: SparkSession, mart_dir: str):
     try:
         versions = spark.read.parquet(mart_dir)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None, None
         raise
-    if before is not None:
-        versions = versions.filter(F.col(VERSION) < before)
     latest = versions.agg(F.max(VERSION)).first()[0]
     if latest is None:
         return None, None
     return latest, versions.filter(F.col(VERSION) == latest).drop(VERSION)
 
 
+def _version(spark: SparkSession, mart_dir: str, batch_id: int) -> DataFrame:
+    return spark.read.parquet(f"{mart_dir}/{VERSION}={batch_id}")
+
+
 def merge_changed_months(spark: SparkSession, mart_dir: str, changed: DataFrame, batch_id: int) -> None:
-    """Write version ``batch_id`` of the mart: the newest earlier version with the
-    changed months replaced (the NULL month included, matched null-safely)."""
-    _, previous = _latest_version(spark, mart_dir, before=batch_id)
+    """Write version ``batch_id`` of the mart: version ``batch_id - 1`` with the changed
+    months replaced (the NULL month included, matched null-safely).
+
+    Batch ids are consecutive and every batch writes its own version, so the previous
+    version is read directly, at a cost that does not grow with the number of batches."""
+    if batch_id == 0:
+        previous = None
+    else:
+        try:
+            previous = _version(spark, mart_dir, batch_id - 1)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            raise ValueError(f"mart version {batch_id - 1} is missing under {mart_dir}; the stream's "
+                             "checkpoint belongs to another mart folder") from exc
     # The batch is read twice below; keep its few rows (one per changed month) instead of
     # running the stateful aggregation again.
     changed = changed.select("issue_month", *PORTFOLIO_METRICS).persist()
