@@ -214,7 +214,9 @@ def inspect_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [quality.raw_inspection(df, FREQUENCY_COLUMN[name]).select(F.lit(name).alias("table_name"), "*")
             for name, df in raw.items()]
     for name, df in raw.items():
+        print(f"{name}: eight random periods")
         quality.sample_distinct(df, "time_period", 8).show(8, truncate=False)
+        print(f"{name}: present values beside their whole-number parse")
         quality.coercion_preview(df).show(5, truncate=False)
     return reports.union_all(rows)
 
