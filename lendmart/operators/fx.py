@@ -82,3 +82,20 @@ def enrich_loans(loans: DataFrame, fx_daily: DataFrame, build_time: Column | Non
         F.when(F.col("rate_month").isNotNull(), F.lit(MATCHED)).otherwise(F.lit(MISSING)).alias("fx_match_status"),
         build_stamp(build_time).alias("fx_enriched_at"),
     )
+
+
+def rate_gap_months(fx_daily: DataFrame, loans: DataFrame) -> DataFrame:
+    """Months between the first and last month of the rate history that have no rate
+    row at all, with the loans issued on the first of each such month (those loans are
+    flagged missing because of the gap, not because they fall outside the history).
+
+    The calendar of months is generated from one aggregate row (bounded by the history's
+    span); loans are counted per month with partial aggregation before being joined."""
+    months = fx_daily.select(month_start(F.col("rate_date")).alias("month")).distinct()
+    span = months.agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    calendar = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("gap_month"))
+    gaps = calendar.join(months, calendar["gap_month"] == months["month"], "left_anti")
+    per_month = (loans.filter(F.col("issue_month").isNotNull())
+                      .groupBy("issue_month").agg(F.count(F.lit(1)).cast("bigint").alias("loan_count")))
+    return (gaps.join(per_month, gaps["gap_month"] == per_month["issue_month"], "left")
+                .select("gap_month", F.coalesce("loan_count", F.lit(0)).cast("bigint").alias("loan_count")))

@@ -429,3 +429,8 @@ def rate_date_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     number of distinct versions and whether they disagree. Every delivery counts in the
     monthly mean rate, so repeated and revised dates are worth seeing."""
     return quality.repeated_keys(tables.read_fx_daily(spark, data_dir), "rate_date")
+
+
+def rate_gap_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months inside the rate history with no rate rows, and the loans issued in each."""
+    return fx.rate_gap_months(tables.read_fx_daily(spark, data_dir), tables.read_loans(spark, data_dir))

@@ -209,3 +209,12 @@ def test_first_periods_and_head_tail_order(spark):
     assert [r["v"] for r in quality.first_periods(df, "d", 6).collect()][-1] == 0
     ht = [r["v"] for r in quality.head_and_tail(df.filter("d is not null"), "d", 2).collect()]
     assert ht == [1, 2, 5, 4]
+
+
+def test_rate_gap_months(spark):
+    rates = _rates(spark, [(dt.date(2014, 1, 2), Decimal("0.8")), (dt.date(2014, 4, 1), None),
+                           (dt.date(2014, 4, 2), Decimal("0.7"))])
+    loans = _loans(spark, [(1, dt.date(2014, 2, 1), Decimal("1.00"), 0), (2, dt.date(2014, 2, 1), None, None),
+                           (3, dt.date(2014, 2, 15), Decimal("1.00"), 1), (4, None, Decimal("1.00"), 0)])
+    got = sorted(tuple(r) for r in fx.rate_gap_months(rates, loans).collect())
+    assert got == [(dt.date(2014, 2, 1), 2), (dt.date(2014, 3, 1), 0)]
