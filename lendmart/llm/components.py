@@ -49,7 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = found
         both = pairs.union(pairs.select("b", "a")).toDF("a", "b")
         larger = both.join(_lowest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        larger = larger.where("a <> b").distinct()
+        larger = stored(larger.where("a <> b").distinct(), "links")
         lowest = _lowest(larger)
         smaller = larger.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         pairs = stored(smaller.union(lowest).where("a <> b").distinct(), "links")
