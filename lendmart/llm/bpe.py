@@ -1,13 +1,11 @@
 """BPE encoding and decoding of whole corpora through a table of distinct words.
 
-Merges never cross white space, so a text's ids are its words' ids in order. Encoding
-splits all texts into words, encodes each distinct word once, and joins the ids back by
-the word's position:
-
-* Words that occur often are a bounded part of the table (``common_words`` rows at most)
-  and go to every worker.
-* For the others, (text, position, word) rows are joined to the table and return to their
-  text as (position, ids).
+Merges never cross white space, so a text's ids are its words' ids in order. All texts are
+split into words and their distinct words counted. Those that recur most, up to a fixed
+number of rows, are encoded once and form the word table, which goes to every worker; each
+word of a text finds its ids there, and they are joined by position. A word too rare for
+the table is encoded by the worker that meets it, which for most of them happens once
+anyway. So texts are never shuffled, whatever the size of the corpus.
 
 Decoding looks ids up in the table of the tokenizer's pieces.
 """
@@ -21,7 +19,6 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,7 +26,7 @@ from tokenizers import Tokenizer
 from lendmart.llm.batches import as_bytes, slices, with_columns
 from lendmart.llm.storage import stored
 
-COMMON_WORDS = 750_000
+COMMON_WORDS = 500_000
 # A worker's word counts are handed on when it has this many words.
 COUNTED_AT_ONCE = 400_000
 
@@ -61,25 +58,26 @@ def _count_words(batches):
     yield counted()
 
 
+def _ids(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+    """The ids of each word as little-endian unsigned 32-bit integers."""
+    found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+    return [np.array(x.ids, "<u4").tobytes() for x in found]
+
+
 def _encode_words(tokenizer_file):
     def run(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(tokenizer_file.value)
         for batch in slices(batches, 10_000):
-            words = batch.column(0).cast(pa.string()).to_pylist()
-            ids = [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.binary())],
-                                             names=["word", "n", "ids"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(_ids(tokenizer, batch.column(0).to_pylist()), pa.binary())], names=["word", "ids"])
 
     return run
 
 
-def word_table(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
-    """(word, n, ids): every distinct word of all texts, its number of occurrences, and its
-    ids as little-endian unsigned 32-bit integers."""
-    tokenizer_file = docs.sparkSession.sparkContext.broadcast(_read_tokenizer(tokenizer_path))
-    words = docs.select(text_col).mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return words.mapInArrow(_encode_words(tokenizer_file), "word binary, n long, ids binary")
+def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """(word, n): every distinct word of all texts and its number of occurrences."""
+    return docs.select(text_col).mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _least_count(words: DataFrame, most: int) -> int:
@@ -94,59 +92,27 @@ def _least_count(words: DataFrame, most: int) -> int:
     return least
 
 
-def _other_words(common):
-    """(k1, k2, position, word) of the words outside the common ones."""
-    def run(batches):
-        known = common.value
-        for batch in slices(batches):
-            at, places, words = [], [], []
-            for row, text in enumerate(as_bytes(batch.column(2))):
-                for place, word in enumerate(text.split()):
-                    if word not in known:
-                        at.append(row)
-                        places.append(place)
-                        words.append(word)
-            rows = pa.array(at, pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(places, pa.int32()),
-                 pa.array(words, pa.binary())], names=["k1", "k2", "position", "word"])
-
-    return run
-
-
-def _packed(text_col):
-    """Texts compressed for the shuffle that takes them to their ids."""
-    def run(batches):
-        pack = zstandard.ZstdCompressor(level=3).compress
-        for batch in slices(batches):
-            column = batch.column(text_col)
-            texts = [None if x is None else pack(x) for x in column.cast(pa.binary()).to_pylist()]
-            yield with_columns(batch, **{text_col: pa.array(texts, pa.binary())})
-
-    return run
+def word_table(docs: DataFrame, tokenizer_file, most: int, text_col: str = "text") -> DataFrame:
+    """(word, ids): the most common distinct words, each encoded once; ``most`` rows at most,
+    and all words that occur equally often or none of them."""
+    words = stored(word_counts(docs, text_col), "word-counts")
+    return words.where(F.col("n") >= _least_count(words, most)).select("word").mapInArrow(
+        _encode_words(tokenizer_file), "word binary, ids binary")
 
 
-def _assembled(common, text_col, ids_col):
+def _encoded(table, tokenizer_file, text_col: str, ids_col: str):
     def run(batches):
-        known = common.value
-        unpack = zstandard.ZstdDecompressor().decompress
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer, known = Tokenizer.from_str(tokenizer_file.value), table.value
         for batch in slices(batches):
-            texts, ids, ends = [], [], [0]
-            for packed, others in zip(batch.column(text_col).to_pylist(), batch.column("others")):
-                text = None if packed is None else unpack(packed)
-                parts = [known.get(word) for word in (text or b"").split()]
-                if others.is_valid:
-                    at = others.values.field(0).to_pylist()
-                    for place, found in zip(at, others.values.field(1).to_pylist()):
-                        parts[place] = found
-                texts.append(text)
-                ids.append(b"".join(parts))
-                ends.append(ends[-1] + len(ids[-1]) // 4)
-            values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
-            batch = batch.drop_columns(["others"])
-            yield with_columns(batch, **{
-                text_col: pa.array(texts, pa.binary()).cast(pa.string()),
-                ids_col: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)})
+            texts = [text.split() for text in as_bytes(batch.column(text_col))]
+            found = [list(map(known.get, words)) for words in texts]
+            new = list({w for words, ids in zip(texts, found) for w, x in zip(words, ids) if x is None})
+            rare = dict(zip(new, _ids(tokenizer, new)))
+            joined = [b"".join([rare[w] if x is None else x for w, x in zip(words, ids)]) for words, ids in zip(texts, found)]
+            ends = np.cumsum([0, *(len(x) // 4 for x in joined)])
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(joined), "<i4")))
+            yield with_columns(batch, **{ids_col: ids})
 
     return run
 
@@ -157,29 +123,14 @@ def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col
     without added special tokens.
 
     Null and empty texts have no ids. Other columns stay as they are, repeated rows stay
-    repeated, and an existing ``ids_col`` is replaced. Texts find their ids by a 128-bit
-    hash of the text, so no column has to be a key."""
+    repeated, and an existing ``ids_col`` is replaced."""
     docs = docs.drop(ids_col)
     context = docs.sparkSession.sparkContext
-    words = stored(word_table(docs, tokenizer_path, text_col), "words")
-    least = _least_count(words, common_words)
-    often = words.where(F.col("n") >= least).select("word", "ids").toArrow()
-    common = context.broadcast(dict(zip(*(c.to_pylist() for c in often.columns))))
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    keys = [F.xxhash64(text).alias("k1"), F.xxhash64(F.lit(1), text).alias("k2")]
-    others = (docs.select(*keys, text.alias("text"))
-              .mapInArrow(_other_words(common), "k1 long, k2 long, position int, word binary")
-              .join(words.where(F.col("n") < least), "word")
-              .groupBy("k1", "k2").agg(F.collect_set(F.struct("position", "ids")).alias("others")))
-    schema = docs.schema
-    packed = ", ".join(f"`{f.name}` {'binary' if f.name == text_col else f.dataType.simpleString()}" for f in schema)
-    key = [F.col(f"`{text_col}`")]
-    sides = docs.select("*", *(k.alias(f"_{n}") for k, n in zip(keys, ("k1", "k2"))))
-    sides = sides.mapInArrow(_packed(text_col), f"{packed}, _k1 long, _k2 long")
-    met = sides.join(others, (F.col("_k1") == F.col("k1")) & (F.col("_k2") == F.col("k2")), "left").select(
-        *(F.col(f"`{name}`") for name in schema.names), "others")
-    plain = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-    return met.mapInArrow(_assembled(common, text_col, ids_col), f"{plain}, `{ids_col}` array<int>")
+    tokenizer_file = context.broadcast(_read_tokenizer(tokenizer_path))
+    words = word_table(docs, tokenizer_file, common_words, text_col).toArrow()
+    table = context.broadcast(dict(zip(*(c.to_pylist() for c in words.columns))))
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    return docs.mapInArrow(_encoded(table, tokenizer_file, text_col, ids_col), f"{columns}, `{ids_col}` array<int>")
 
 
 def decode(ids: Column | str, tokenizer_path: str) -> Column:
