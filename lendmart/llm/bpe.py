@@ -19,14 +19,16 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lendmart.llm.batches import as_bytes, slices, with_columns
 from lendmart.llm.storage import stored
 
-COMMON_WORDS = 500_000
+COMMON_WORDS = 250_000
+# Ids and pieces take much more room than the text, so fewer rows are handled at once.
+ROWS_AT_ONCE = 250
 # A worker's word counts are handed on when it has this many words.
 COUNTED_AT_ONCE = 400_000
 
@@ -104,7 +106,7 @@ def _encoded(table, tokenizer_file, text_col: str, ids_col: str):
     def run(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer, known = Tokenizer.from_str(tokenizer_file.value), table.value
-        for batch in slices(batches):
+        for batch in slices(batches, ROWS_AT_ONCE):
             texts = [text.split() for text in as_bytes(batch.column(text_col))]
             found = [list(map(known.get, words)) for words in texts]
             new = list({w for words, ids in zip(texts, found) for w, x in zip(words, ids) if x is None})
@@ -133,22 +135,24 @@ def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col
     return docs.mapInArrow(_encoded(table, tokenizer_file, text_col, ids_col), f"{columns}, `{ids_col}` array<int>")
 
 
-def decode(ids: Column | str, tokenizer_path: str) -> Column:
-    """The text of an array of ids: the ids' pieces, special tokens included, with a space
-    between any two. No ids, or null, give an empty text."""
+def _decoded(pieces: list[str], ids_col: str, text_col: str):
+    def run(batches):
+        table = pa.array(pieces, pa.string())
+        for batch in slices(batches, ROWS_AT_ONCE):
+            ids = batch.column(ids_col)
+            lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+            ends = pa.array(np.cumsum([0, *lengths]), pa.int32())
+            words = pa.ListArray.from_arrays(ends, table.take(ids.flatten()))
+            yield with_columns(batch.drop_columns([ids_col]), **{text_col: pc.binary_join(words, " ")})
+
+    return run
+
+
+def decode(encoded: DataFrame, tokenizer_path: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
+    """``encoded`` with the text of its ids in their place: the ids' pieces, special tokens
+    included, with a space between any two. No ids, or null, give an empty text."""
+    encoded = encoded.drop(text_col)
     tokenizer = Tokenizer.from_str(_read_tokenizer(tokenizer_path))
     pieces = [tokenizer.id_to_token(k) for k in range(tokenizer.get_vocab_size())]
-
-    @F.arrow_udf("string")
-    def decoded(column: pa.Array) -> pa.Array:
-        table = pa.array(pieces, pa.string())
-        found = []
-        for start in range(0, len(column), 1000):
-            part = column.slice(start, 1000)
-            part = pc.if_else(part.is_valid(), part, pa.scalar([], part.type)) if part.null_count else part
-            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(part).to_numpy(zero_copy_only=False))])
-            words = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), table.take(part.flatten()))
-            found.append(pc.binary_join(words, " "))
-        return pa.chunked_array(found, pa.string()).combine_chunks()
-
-    return decoded(ids)
+    columns = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in encoded.schema if f.name != ids_col)
+    return encoded.mapInArrow(_decoded(pieces, ids_col, text_col), f"{columns}`{text_col}` string")

@@ -3,6 +3,7 @@ and with digests in place of long texts, so that runs can be compared."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pyarrow as pa
@@ -19,11 +20,8 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-@F.arrow_udf("string")
 def _ids_digest(ids: pa.Array) -> pa.Array:
     """SHA-256 of the ids as little-endian unsigned 32-bit integers."""
-    import hashlib
-
     return pa.array([hashlib.sha256(x.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes()
                                     if x.is_valid else b"").hexdigest() for x in ids], pa.string())
 
@@ -31,9 +29,10 @@ def _ids_digest(ids: pa.Array) -> pa.Array:
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of all documents, and the texts decoded from them, as digests."""
     encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), word_tokenizer())
-    return encoded.select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), _ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", word_tokenizer()).cast("binary"), 256).alias("decoded_sha256"))
+    encoded = encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                             F.arrow_udf(_ids_digest, "string")("token_ids").alias("ids_sha256"), "token_ids")
+    return bpe.decode(encoded, word_tokenizer()).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def dedup_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
