@@ -98,7 +98,7 @@ def top_borrower_exposure(loans: DataFrame, k: int = 100) -> DataFrame:
                       "total_loan_amount_usd", share.alias("share"))
 
 
-def monthly_amount_quantiles(loans: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def monthly_amount_quantiles(loans: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of loan amounts per issue month.
 
     ``percentile_approx`` keeps a mergeable sketch per task and month, so the hottest
@@ -137,3 +137,24 @@ def macro_loan_correlation(flagship: DataFrame) -> DataFrame:
     ok = (F.col("months") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0)
     return agg.select("measure", "indicator", "months",
                       F.when(ok, F.col("_r")).cast("double").alias("correlation"))
+
+
+def loan_concentration(loans: DataFrame) -> DataFrame:
+    """Per issue year, the loan purpose and the borrower profile with the greatest amount
+    and their shares of the year's loans and amounts, NULL amounts counting as 0.
+
+    Loans are summed per key before any are compared, and ties go to the smaller key. Loans
+    with a NULL key count in the year only; a year without others has NULL shares."""
+    amount = F.coalesce("loan_amount_usd", F.lit(0)).cast("decimal(18,2)")
+    dimensions = F.array(*(F.struct(F.lit(name).alias("dimension"), F.col(column).cast("bigint").alias("key"))
+                           for name, column in (("loan_purpose", "loan_purpose_key"), ("borrower_profile", "borrower_profile_key"))))
+    per_key = (loans.select(F.year("issue_month").alias("issue_year"), amount.alias("amount"), F.inline(dimensions))
+               .groupBy("issue_year", "dimension", "key")
+               .agg(F.count("*").alias("n"), F.sum("amount").cast("decimal(28,2)").alias("amount")))
+    rank = F.when(F.col("key").isNotNull(), F.struct("amount", (-F.col("key")).alias("smaller"), "n"))
+    years = per_key.groupBy("issue_year", "dimension").agg(
+        F.max(rank).alias("top"), F.sum("n").alias("loan_count"), F.sum("amount").cast("decimal(28,2)").alias("total_loan_amount_usd"))
+    total = F.nullif(F.col("total_loan_amount_usd").cast("double"), F.lit(0.0))
+    return years.select(
+        "issue_year", "dimension", (-F.col("top.smaller")).alias("largest_key"), "loan_count", "total_loan_amount_usd",
+        (F.col("top.n") / F.col("loan_count")).alias("loan_share"), (F.col("top.amount").cast("double") / total).alias("amount_share"))

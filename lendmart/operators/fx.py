@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.dates import month_start
-from lendmart.operators.joins import lookup_join
 from lendmart.sources.tables import LOAN_COLUMNS, RATE_SERIES
 
 MATCHED = "ACTUAL_RBA_RATE_USED"
@@ -56,7 +55,7 @@ def monthly_mean_rate(rates: DataFrame, rate_col: str = "aud_to_usd") -> DataFra
     """One row per month with at least one rate row: the mean of the month's non-NULL
     quotes (each row counted, so a date delivered twice counts twice) and the reciprocal
     of that mean, which is not the mean of the daily inverses."""
-    mean = F.avg(rate_col).cast("double")
+    mean = F.avg(F.col(rate_col).cast("double"))
     return (rates.groupBy(month_start(F.col("rate_date")).alias("rate_month"))
                  .agg(mean.alias("aud_to_usd"))
                  .withColumn("usd_to_aud", inverse_rate(F.col("aud_to_usd"), "monthly mean rate")))
@@ -71,8 +70,7 @@ def enrich_loans(loans: DataFrame, fx_daily: DataFrame, build_time: Column | Non
     matches, with NULL rates and amounts.
     """
     monthly = monthly_mean_rate(fx_daily)
-    joined = lookup_join(loans.select(*LOAN_COLUMNS), monthly,
-                         F.col("issue_month") == F.col("rate_month"), "left")
+    joined = loans.select(*LOAN_COLUMNS).join(monthly, F.col("issue_month") == F.col("rate_month"), "left")
     usd_to_aud = F.col("usd_to_aud")
     return joined.select(
         *LOAN_COLUMNS,

@@ -54,12 +54,12 @@ def profile_columns(df: DataFrame, columns: list[str] | None = None) -> DataFram
     return profile_tables({"": table}).drop("table_name")
 
 
-def approx_profile_columns(df: DataFrame, lg_config_k: int = 16, columns: list[str] | None = None) -> DataFrame:
+def approx_profile_columns(df: DataFrame, lg_config_k: int = 13, columns: list[str] | None = None) -> DataFrame:
     """Approximate distinct count and exact NULL count per column, in one scan.
 
     Each column's values are hashed to 64 bits (NULL stays NULL) and summarised by a
     mergeable HyperLogLog sketch (``hll_sketch_agg`` with ``2 ** lg_config_k`` buckets;
-    relative standard error about 1.04 / sqrt(2 ** lg_config_k), 0.4% at the default).
+    relative standard error about 1.04 / sqrt(2 ** lg_config_k), 1.2% at the default).
     Each task builds one sketch per column and only the sketches are shuffled and
     merged, so the cost does not depend on how skewed or how distinct a column is."""
     columns = list(columns or df.columns)
@@ -87,9 +87,14 @@ def profile_tables(tables_by_name: dict[str, DataFrame]) -> DataFrame:
         long = part if long is None else long.unionByName(part)
     per_value = long.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
     blank = F.col("value").isNull() | (F.col("value") == "")
-    return per_value.groupBy("table_name", "column_name").agg(
-        F.count("value").cast("bigint").alias("distinct_count"),
-        F.coalesce(F.sum(F.when(blank, F.col("_n"))), F.lit(0)).cast("bigint").alias("blank_count"))
+    found = per_value.groupBy("table_name", "column_name").agg(
+        F.count("value").alias("_distinct"), F.sum(F.when(blank, F.col("_n"))).alias("_blank"))
+    # A table without rows has its columns too.
+    every = long.sparkSession.createDataFrame(
+        [(name, column) for name, df in tables_by_name.items() for column in df.columns], "table_name string, column_name string")
+    return every.join(found, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", F.coalesce("_distinct", F.lit(0)).cast("bigint").alias("distinct_count"),
+        F.coalesce("_blank", F.lit(0)).cast("bigint").alias("blank_count"))
 
 
 def duplicate_count(df: DataFrame, exclude: list[str] | tuple = ()) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from lendmart.functions.dates import parse_sheet_date
 from lendmart.functions.names import unique_names
 from lendmart.functions.numbers import plain_double, strip_space
-from lendmart.operators.joins import bounded_broadcast
 
 HEADER_LABEL = "series id"
 DEFAULT_HEADER_ROW = 10
@@ -61,7 +60,7 @@ def header_rows(grid: DataFrame, default_row: int = DEFAULT_HEADER_ROW) -> DataF
 
 
 def _with_header(grid: DataFrame, headers: DataFrame) -> DataFrame:
-    return grid.join(bounded_broadcast(headers.select("source", "header_row_idx")), "source")
+    return grid.join((headers.select("source", "header_row_idx")), "source")
 
 
 def column_names(grid: DataFrame, layout: DataFrame | None = None) -> DataFrame:
@@ -143,7 +142,7 @@ def clean_sheets(grid: DataFrame) -> DataFrame:
     headers, names = _per_source_facts(grid)
     dated = data_rows(grid, headers).filter(F.col("rate_date").isNotNull())
     series = kept_series(dated, names)
-    with_maps = dated.join(bounded_broadcast(_position_maps(names)), "source", "left")
+    with_maps = dated.join((_position_maps(names)), "source", "left")
     return (with_maps.select(F.col("rate_date").alias("_d"),
                              F.date_format("rate_date", "yyyy-MM-dd").alias("rate_date"),
                              *[_value_of(s).alias(s) for s in series])
@@ -159,12 +158,12 @@ def typed_rates(grid: DataFrame, series_map: DataFrame, targets: list[str]) -> D
     The series map is joined to the (small) per-source column names, giving a map from
     target column to position per source; the grid is then only projected."""
     headers, names = _per_source_facts(grid)
-    mapping = (names.join(bounded_broadcast(series_map.select(F.col("series_id").alias("column_name"),
+    mapping = (names.join((series_map.select(F.col("series_id").alias("column_name"),
                                                                 F.col("column_name").alias("target"))),
                           "column_name")
                     .filter(F.col("position") > 0)
                     .groupBy("source")
                     .agg(F.map_from_entries(F.collect_list(F.struct("target", "position"))).alias("positions")))
     dated = data_rows(grid, headers).filter(F.col("rate_date").isNotNull())
-    rows = dated.join(bounded_broadcast(mapping), "source", "left")
+    rows = dated.join((mapping), "source", "left")
     return rows.select("rate_date", *[F.round(_value_of(t), 6).cast("decimal(18,6)").alias(t) for t in targets])

@@ -377,7 +377,7 @@ def incremental_loan_enrichment(spark: SparkSession, data_dir: str) -> DataFrame
     run = _run_folder(spark, "loan-enrichment")
     query = enrichment.start_loan_enrichment(
         spark, data_dir, tables.read_fx_daily(spark, data_dir), f"{run}/fact", f"{run}/checkpoint",
-        glob="loans*.parquet")
+        glob="loans.parque[t]")
     query.awaitTermination()
     return enrichment.read_enriched(spark, f"{run}/fact")
 
@@ -388,7 +388,7 @@ def streaming_portfolio_monthly(spark: SparkSession, data_dir: str) -> DataFrame
     run = _run_folder(spark, "portfolio-stream")
     query = portfolio.start_portfolio_stream(
         spark, data_dir, tables.read_fx_daily(spark, data_dir), f"{run}/mart", f"{run}/checkpoint",
-        glob="loans*.parquet")
+        glob="loans.parque[t]")
     query.awaitTermination()
     return portfolio.read_mart(spark, f"{run}/mart")
 
@@ -434,3 +434,8 @@ def rate_date_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_gap_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months inside the rate history with no rate rows, and the loans issued in each."""
     return fx.rate_gap_months(tables.read_fx_daily(spark, data_dir), tables.read_loans(spark, data_dir))
+
+
+def loan_purpose_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each issue year's lending its largest purpose and borrower hold."""
+    return analytics.loan_concentration(tables.read_loans(spark, data_dir))

@@ -31,7 +31,7 @@ def load_statistics_files(spark: SparkSession, paths: str | list[str],
     has its own schema, with up to ``max_parallel`` files loading at once. Malformed
     quoting fails the load."""
     wh = warehouse or Warehouse.for_session(spark)
-    facts = csv_files.checked_headers(spark, paths)
+    facts = csv_files.checked_headers(spark, paths, multi_line)
     headers = spark.createDataFrame([(r["file_path"], r["header_line"]) for r in facts],
                                     "file_path string, header_line string")
     per_file = (csv_files.normalize_headers(headers, file_col="file_path")

@@ -189,11 +189,6 @@ def upsert_table(wh: Warehouse, layer: str, name: str, changes: DataFrame, key:
     from lendmart.session import checkpoint_root
 
     checkpoint_root(wh.spark)
-    try:
-        target = wh.table(layer, name)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        target = None
+    target = wh.table(layer, name) if wh.current_version(layer, name) else None
     merged = merge_current_rows(target, changes, key, precedence)
     return wh.replace(merged.checkpoint(), layer, name)

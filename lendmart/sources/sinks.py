@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import threading
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +22,9 @@ class Warehouse:
     """Tables stored as Parquet under ``root/<layer>/<table>`` and registered in the
     session catalog as ``<layer>.<table>``.
 
-    ``replace`` overwrites the table's folder, so a rerun never appends. A Parquet
-    overwrite is not atomic: a stop during the write leaves that one table incomplete,
-    and rerunning the build completes it.
+    ``replace`` writes a new version folder and then points the catalog at it. Readers of
+    the version before keep their files, a write that stops leaves it current, and a rerun
+    never appends. Old versions stay until someone removes them.
     """
 
     spark: SparkSession
@@ -41,13 +43,20 @@ class Warehouse:
         the stored table."""
         if layer not in LAYERS:
             raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
-        path = self.path(layer, name)
-        writer = df.write.mode("overwrite").format("parquet")
+        path = f"{self.path(layer, name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
         self._register(layer, name, path)
-        return self.table(layer, name)
+        return self.spark.read.parquet(path)
+
+    def current_version(self, layer: str, name: str) -> str | None:
+        """The folder of the table's last complete write, None if there is none."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        done = hadoop.Path(f"{self.path(layer, name)}/v*/_SUCCESS")
+        found = done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+        return max((str(f.getPath().getParent()) for f in found or ()), default=None)
 
     def _register(self, layer: str, name: str, path: str) -> None:
         escaped = path.replace("'", "\\'")
@@ -58,7 +67,10 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION '{escaped}'")
 
     def table(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        path = self.current_version(layer, name)
+        if path is None:
+            raise FileNotFoundError(f"no table {layer}.{name} under {self.root}")
+        return self.spark.read.parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -17,18 +17,19 @@ from lendmart.operators.fx import enrich_loans
 from lendmart.sources.tables import LOAN_SCHEMA
 
 
-def loan_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
+def loan_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Loan files appearing in ``source_dir`` as a stream, read with the declared loan
+    """Loan files arriving anywhere under ``source_dir`` as a stream, or with ``glob`` under the
+    tables there whose names match it, each a file or a folder; read with the declared loan
     schema (never inferred)."""
-    reader = spark.readStream.schema(LOAN_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(LOAN_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{glob}" if glob else source_dir)
 
 
 def start_loan_enrichment(spark: SparkSession, source_dir: str, fx_daily: DataFrame, sink_dir: str,
-                          checkpoint_dir: str, glob: str = "*.parquet",
+                          checkpoint_dir: str, glob: str | None = None,
                           max_files_per_trigger: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
     """Start the enrichment stream. ``fx_enriched_at`` is the time of the micro-batch

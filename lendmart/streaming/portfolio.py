@@ -73,7 +73,7 @@ def merge_changed_months(spark: SparkSession, mart_dir: str, changed: DataFrame,
 
 
 def start_portfolio_stream(spark: SparkSession, source_dir: str, fx_daily: DataFrame, mart_dir: str,
-                           checkpoint_dir: str, glob: str = "*.parquet",
+                           checkpoint_dir: str, glob: str | None = None,
                            max_files_per_trigger: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps the monthly portfolio mart at ``mart_dir`` current."""
