@@ -1,10 +1,12 @@
 """Removal of lines that many documents share, kept up to date as documents come and go.
 
-The index has two parts:
+The index has three parts:
 
 * ``references``: one row for each line key and document that holds it. It is exact; a
   key's reference count is its number of rows, and taking a document out restores every
   count, so that lines come back once few enough documents share them.
+* ``shared``: the keys whose count has reached the limit. It is stored, not derived when
+  read, so that a join with the references can split the rows of a very common line.
 * ``filters``: a cuckoo filter for each shard of keys, which holds the keys whose count
   has reached the limit. Cuckoo filters support deletion, so a key leaves when its count
   falls. They tell in the scan which documents can have such a line at all; the others
@@ -183,6 +185,7 @@ class LineIndex:
     new index and leave this one as it was."""
 
     references: DataFrame
+    shared: DataFrame
     filters: DataFrame
     min_chars: int
     min_docs: int
@@ -190,13 +193,9 @@ class LineIndex:
     @classmethod
     def empty(cls, spark: SparkSession, min_chars: int = 40, min_docs: int = 5) -> LineIndex:
         return cls(spark.createDataFrame([], "doc_id long, key binary"),
+                   spark.createDataFrame([], "key binary, last_doc long"),
                    spark.createDataFrame([], "shard int, slots binary"), min_chars, min_docs)
 
-    def shared(self) -> DataFrame:
-        """(key, last_doc): the shared lines and the largest id that holds each."""
-        return (self.references.groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("last_doc"))
-                .where(F.col("n") >= self.min_docs).select("key", "last_doc"))
-
     def insert(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LineIndex:
         """The index with ``docs`` in it. Inserting a document again changes nothing."""
         new = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), text_col).mapInArrow(
@@ -209,12 +208,14 @@ class LineIndex:
         return self._with(self.references.join(gone, "doc_id", "left_anti"))
 
     def _with(self, references: DataFrame) -> LineIndex:
-        new = replace(self, references=stored(references, "line-references"))
-        changes = self.shared().select("key", F.lit(-1).alias("by")).union(new.shared().select("key", F.lit(1)))
+        references = stored(references, "line-references")
+        counted = references.groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("last_doc"))
+        shared = stored(counted.where(F.col("n") >= self.min_docs).select("key", "last_doc"), "shared-lines")
+        changes = self.shared.select("key", F.lit(-1).alias("by")).union(shared.select("key", F.lit(1)))
         changes = changes.groupBy("key").agg(F.sum("by").alias("by")).where("by <> 0").select(_shard_of("key"), "key", "by")
         filters = changes.groupBy("shard").cogroup(self.filters.groupBy("shard")).applyInPandas(
             _updated, "shard int, slots binary")
-        return replace(new, filters=stored(filters, "line-filters"))
+        return replace(self, references=references, shared=shared, filters=stored(filters, "line-filters"))
 
     def drop_shared_lines(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """``docs`` without the lines that are shared, except in the document with the
@@ -230,7 +231,7 @@ class LineIndex:
         tables = docs.sparkSession.sparkContext.broadcast(tables)
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
         screened = docs.mapInArrow(_screened(tables, self.min_chars, text_col), f"{columns}, n_lines long, hit boolean")
-        drops = (self.references.join(self.shared(), "key").where("doc_id <> last_doc")
+        drops = (self.references.join(self.shared, "key").where("doc_id <> last_doc")
                  .groupBy("doc_id").agg(F.collect_set("key").alias("keys")).withColumnRenamed("doc_id", "_doc"))
         verified = (screened.where("hit").join(drops, F.col(id_col).cast("long") == F.col("_doc"), "left")
                     .drop("_doc", "hit")
