@@ -102,8 +102,7 @@ def monthly_amount_quantiles(loans: DataFrame, accuracy: int = 1_000) -> DataFra
     """Approximate median, 90th and 99th percentile of loan amounts per issue month.
 
     ``percentile_approx`` keeps a mergeable sketch per task and month, so the hottest
-    month is summarised in parallel; with ``accuracy`` 10,000 the rank error is at most
-    n / 10,000, and every returned value is one of the month's amounts."""
+    month is summarised in parallel; the rank error is at most n / ``accuracy``, and every returned value is one of the month's amounts."""
     q = F.percentile_approx("loan_amount_usd", [0.5, 0.9, 0.99], accuracy)
     agg = (loans.filter(F.col("issue_month").isNotNull())
                 .groupBy("issue_month")

@@ -37,6 +37,13 @@ class StatisticsDataset:
     closing_pairs: tuple = ()  # after the comment
     monthly_year: bool = True  # False: monthly rows get a month but no year
 
+    @property
+    def raw_columns(self) -> list[str]:
+        """The raw columns that staging reads."""
+        pairs = self.leading_pairs + self.trailing_pairs + self.closing_pairs
+        return ["structure_id", "structure_name", "time_period", "obs_value", "obs_comment",
+                *(column for _, code, label in pairs for column in (code, label))]
+
     @property
     def staged_table(self) -> str:
         return f"stg_{self.name}"

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lendmart.functions.dates import parse_sheet_date
 from lendmart.functions.names import unique_names
 from lendmart.functions.numbers import plain_double, strip_space
+from lendmart.session import checkpoint_root
 
 HEADER_LABEL = "series id"
 DEFAULT_HEADER_ROW = 10
@@ -101,10 +102,11 @@ def sheet_dates(grid: DataFrame) -> DataFrame:
 
 
 def _per_source_facts(grid: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Sheet layouts and column names, cached: both are small (one row per source, or per
-    source and position) and are read several times by the cleaning plans."""
-    layout = sheet_layout(grid).cache()
-    return layout, column_names(grid, layout).cache()
+    """Sheet layouts and column names. The layouts, one row per source, are read several
+    times by the cleaning plans, so they are checkpointed; names follow from them."""
+    checkpoint_root(grid.sparkSession)
+    layout = sheet_layout(grid).checkpoint()
+    return layout, column_names(grid, layout)
 
 
 def _position_maps(names: DataFrame) -> DataFrame:

@@ -128,8 +128,8 @@ def fact_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_loan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twenty random enriched loan rows."""
-    return quality.sample_rows(_src(spark, data_dir).fct_loans_aud(), 20)
+    """Twenty random loan rows, enriched after they are drawn."""
+    return fx.enrich_loans(quality.sample_rows(tables.read_loans(spark, data_dir), 20), tables.read_fx_daily(spark, data_dir))
 
 
 # ---------------------------------------------------------------- checks on the loans
@@ -329,8 +329,8 @@ def parse_sheet_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_rate_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean all sheets into one dated table of daily quotes, export it as CSV and show
     its first and last three rows and its shape."""
-    # The cleaned table has one row per sheet day and is read four times below: keep it.
-    clean = sheets.clean_sheets(tables.read_sheet_rows(spark, data_dir)).cache()
+    # The cleaned table has one row per sheet day and is read four times below: store it.
+    clean = sheets.clean_sheets(tables.read_sheet_rows(spark, data_dir)).checkpoint()
     write_csv(clean, _exports_path(spark, "rates_clean_csv"))
     quality.head_and_tail(clean, "rate_date", 3).show(truncate=False)
     print(f"shape: {clean.count()} rows x {len(clean.columns)} columns")

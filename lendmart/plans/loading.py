@@ -1,16 +1,24 @@
-"""Loading statistics CSV exports into the raw layer: one all-text table per file."""
+"""Loading deliveries: statistics CSV exports and rate workbooks into the raw layer, and the
+warehouse built from them."""
 
 from __future__ import annotations
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendmart.operators.conform import StatisticsDataset
+from lendmart.operators.sheets import clean_sheets, typed_rates
+from lendmart.plans.datasets import DATASETS
 from lendmart.plans.reports import union_all
+from lendmart.plans.warehouse import BUILD_ORDER, SourceTables, derive_from_stored, write_tables
 from lendmart.sources import csv_files
-from lendmart.sources.sinks import Warehouse
+from lendmart.sources.sinks import Warehouse, write_csv
+from lendmart.sources.tables import RATE_SERIES
+from lendmart.sources.workbook import workbook_scan
 
 
 def table_name_for(file_name: str) -> str:
@@ -18,6 +26,28 @@ def table_name_for(file_name: str) -> str:
     return re.sub(r"\.csv$", "", file_name, flags=re.IGNORECASE)
 
 
+def read_statistics_files(spark: SparkSession, paths: str | list[str], multi_line: bool = True) -> dict[str, DataFrame]:
+    """The records of each CSV file by the file's path, every column text and named by the
+    normalized header. Malformed quoting in any of the files fails the call.
+
+    The header names of all files are computed in one job, and only those names reach the
+    driver."""
+    facts = csv_files.checked_headers(spark, paths, multi_line)
+    headers = spark.createDataFrame([(r["file_path"], r["header_line"]) for r in facts],
+                                    "file_path string, header_line string")
+    per_file = (csv_files.normalize_headers(headers, file_col="file_path")
+                .groupBy(F.col("file_name").alias("file_path"))
+                .agg(F.sort_array(F.collect_list(F.struct("position", "column_name"))).alias("cols"))
+                .collect())
+    return {row["file_path"]: csv_files.read_csv_text(spark, row["file_path"], [c["column_name"] for c in row["cols"]],
+                                                      multi_line)
+            for row in sorted(per_file, key=lambda r: r["file_path"])}
+
+
+def _file_name(path: str) -> str:
+    return path.rsplit("/", 1)[-1]
+
+
 def load_statistics_files(spark: SparkSession, paths: str | list[str],
                           warehouse: Warehouse | None = None, multi_line: bool = True,
                           manifest: dict[str, str] | None = None, max_parallel: int = 4) -> DataFrame:
@@ -26,44 +56,57 @@ def load_statistics_files(spark: SparkSession, paths: str | list[str],
     Tables are named after their files (without '.csv') unless ``manifest`` maps a file
     name to a table name.
 
-    The header names of all files are computed in one job and only those names reach the
-    driver; each file is then read and written by its own Spark job, since every file
-    has its own schema, with up to ``max_parallel`` files loading at once. Malformed
-    quoting fails the load."""
+    Each file is written by its own Spark job, since every file has its own schema, with
+    up to ``max_parallel`` files loading at once. Malformed quoting fails the load."""
     wh = warehouse or Warehouse.for_session(spark)
-    facts = csv_files.checked_headers(spark, paths, multi_line)
-    headers = spark.createDataFrame([(r["file_path"], r["header_line"]) for r in facts],
-                                    "file_path string, header_line string")
-    per_file = (csv_files.normalize_headers(headers, file_col="file_path")
-                .withColumnRenamed("file_name", "file_path")
-                .groupBy("file_path")
-                .agg(F.sort_array(F.collect_list(F.struct("position", "column_name"))).alias("cols"))
-                .collect())
 
-    def load(row) -> DataFrame:
-        path = row["file_path"]
-        columns = [c["column_name"] for c in row["cols"]]
-        file_name = path.rsplit("/", 1)[-1]
-        table = (manifest or {}).get(file_name) or table_name_for(file_name)
-        stored = wh.replace(csv_files.read_csv_text(spark, path, columns, multi_line), "raw", table)
+    def load(file: tuple[str, DataFrame]) -> DataFrame:
+        name = _file_name(file[0])
+        table = (manifest or {}).get(name) or table_name_for(name)
+        stored = wh.replace(file[1], "raw", table)
         return (stored.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
                       .select(F.lit(table).alias("table_name"), "row_count"))
 
     # Files are independent: their loads run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
-        counts = list(pool.map(load, sorted(per_file, key=lambda r: r["file_path"])))
+        counts = list(pool.map(load, read_statistics_files(spark, paths, multi_line).items()))
     return union_all(counts)
 
 
+def _all_records(spark: SparkSession, dataset: StatisticsDataset, files: dict[str, DataFrame]) -> DataFrame:
+    """The records of all files named after ``dataset``, none if there is no such file."""
+    parts = [df for path, df in files.items() if _file_name(path).startswith(f"{dataset.name}_")]
+    if not parts:
+        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in dataset.raw_columns))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def build_warehouse_from_files(spark: SparkSession, statistics_files: str | list[str], workbook_dir: str,
+                               series_map: DataFrame, loans: DataFrame,
+                               warehouse: Warehouse | None = None) -> DataFrame:
+    """Load a delivery of statistics files and rate workbooks, build every warehouse layer
+    from what was loaded, and return the stored mart of portfolio and macro figures.
+
+    Files belong to the statistics dataset that their name begins with, and a record in two
+    files counts twice. The raw tables (three of statistics, ``fx_daily`` of rates) and all
+    tables after them are replaced. All files are checked, and the workbooks read, before
+    the first statistics table is written, so a malformed delivery leaves the layers after
+    the raw one as they were."""
+    wh = warehouse or Warehouse.for_session(spark)
+    files = read_statistics_files(spark, statistics_files)
+    rates = typed_rates(workbook_scan(spark, workbook_dir), series_map, list(RATE_SERIES))
+    loaded = {"loans": loans, "fx_daily": wh.replace(rates, "raw", "fx_daily")}
+    for dataset in DATASETS:
+        loaded[dataset.raw_table] = wh.replace(_all_records(spark, dataset, files), "raw", dataset.raw_table)
+    stored = write_tables(wh, BUILD_ORDER, derive_from_stored(SourceTables(spark, given=loaded)))
+    return stored["mart_portfolio_with_macro"]
+
+
 def clean_rate_workbooks(spark: SparkSession, workbook_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Clean a folder of exchange-rate report workbooks into one dated table of daily
     quotes (one double column per series with values) and, when ``csv_dir`` is given,
     export it there as CSV. Workbooks are decoded one per task; cleaning is the grid
     cleaning of ``operators.sheets``."""
-    from lendmart.operators.sheets import clean_sheets
-    from lendmart.sources.sinks import write_csv
-    from lendmart.sources.workbook import workbook_scan
-
     clean = clean_sheets(workbook_scan(spark, workbook_dir))
     if csv_dir is not None:
         write_csv(clean, csv_dir)

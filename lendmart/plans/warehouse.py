@@ -57,18 +57,21 @@ DEPENDS_ON = {
 
 @dataclass
 class SourceTables:
-    """Lazy derivations of every warehouse table from a folder of source tables.
+    """Lazy derivations of every warehouse table from a folder of source tables. Tables in
+    ``given``, by name, are used in place of those in the folder.
 
     Nothing is computed until an action; shared sub-plans are expressed once and
     Catalyst prunes every scan to the columns each table needs."""
 
     spark: SparkSession
-    data_dir: str
+    data_dir: str | None = None
     build_time: Column | None = None
+    given: dict[str, DataFrame] = field(default_factory=dict)
     _cache: dict = field(default_factory=dict)
 
     def raw(self, dataset: StatisticsDataset) -> DataFrame:
-        return tables.read_table(self.spark, self.data_dir, dataset.raw_table)
+        name = dataset.raw_table
+        return self.given[name] if name in self.given else tables.read_table(self.spark, self.data_dir, name)
 
     def staged(self, dataset: StatisticsDataset) -> DataFrame:
         return conform.stage(self.raw(dataset), dataset, self.build_time)
@@ -77,10 +80,10 @@ class SourceTables:
         return conform.curate(self.staged(dataset), self.build_time)
 
     def loans(self) -> DataFrame:
-        return tables.read_loans(self.spark, self.data_dir)
+        return self.given["loans"] if "loans" in self.given else tables.read_loans(self.spark, self.data_dir)
 
     def fx_daily(self) -> DataFrame:
-        return tables.read_fx_daily(self.spark, self.data_dir)
+        return self.given["fx_daily"] if "fx_daily" in self.given else tables.read_fx_daily(self.spark, self.data_dir)
 
     def stg_exchange_rates(self) -> DataFrame:
         return fx.stage_rates(self.fx_daily(), self.build_time)

@@ -66,7 +66,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(parent: str, prefix: str) -> str:
     """A fresh, unique folder name under ``parent`` for one run of a job."""
     return f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"
-
-
-def local_os_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
