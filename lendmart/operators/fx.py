@@ -97,3 +97,21 @@ def rate_gap_months(fx_daily: DataFrame, loans: DataFrame) -> DataFrame:
                       .groupBy("issue_month").agg(F.count(F.lit(1)).cast("bigint").alias("loan_count")))
     return (gaps.join(per_month, gaps["gap_month"] == per_month["issue_month"], "left")
                 .select("gap_month", F.coalesce("loan_count", F.lit(0)).cast("bigint").alias("loan_count")))
+
+
+def portfolio_by_currency(portfolio: DataFrame, fx_daily: DataFrame) -> DataFrame:
+    """The monthly AUD totals of ``portfolio`` in every quoted currency but USD, at the mean
+    of the currency's quotes in the issue month; one row per month and currency.
+
+    A month without quotes has NULL rates and totals, and so has an issue month that is NULL
+    or isn't the first of a month. No rate is taken from another month."""
+    currencies = [c for c in RATE_SERIES if c not in ("aud_to_usd", "aud_twi_index")]
+    monthly = fx_daily.groupBy(month_start(F.col("rate_date")).alias("rate_month")).agg(
+        *(F.avg(F.col(c).cast("double")).alias(c) for c in currencies))
+    rates = F.array(*(F.struct(F.lit(c.removeprefix("aud_to_").upper()).alias("currency"), F.col(c).alias("mean_rate"))
+                      for c in currencies))
+    totals = ("total_loan_amount", "total_estimated_revenue", "total_estimated_risk_amount")
+    return (portfolio.join(monthly, F.col("issue_month") == F.col("rate_month"), "left")
+            .select("issue_month", *(f"{t}_aud" for t in totals), F.inline(rates))
+            .select("issue_month", "currency", "mean_rate",
+                    *((F.col(f"{t}_aud") * F.col("mean_rate")).alias(t) for t in totals)))

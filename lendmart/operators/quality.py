@@ -244,3 +244,16 @@ def head_and_tail(df: DataFrame, key: str, n: int = 3) -> DataFrame:
     head = df.orderBy(F.asc_nulls_last(key)).limit(n)
     tail = df.orderBy(F.desc_nulls_first(key)).limit(n)
     return head.unionByName(tail)
+
+
+def loan_faults() -> Column:
+    """The rules that a loan row breaks, as a list of names: monthly marts would misplace or
+    misread such a row. A sound row has an empty list."""
+    month, flag = F.col("issue_month"), F.col("default_flag")
+    rules = {
+        "missing_issue_month": month.isNull(),
+        "issue_month_not_first_day": month != F.trunc(month, "month"),
+        "unknown_default_flag": ~flag.isin(0, 1),
+        "default_fields_disagree": ~F.col("is_defaulted").eqNullSafe(flag == 1),
+    }
+    return F.array_compact(F.array(*(F.when(broken, F.lit(name)) for name, broken in rules.items())))

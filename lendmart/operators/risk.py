@@ -13,9 +13,11 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendmart.operators.analytics import month_index
+
 # Columns that reveal the label and are never used as features.
 LEAKING_COLUMNS = ("default_flag", "is_defaulted", "estimated_risk_amount_usd")
 
@@ -95,3 +97,27 @@ def held_out_auc(model: PipelineModel, examples: DataFrame) -> float:
     test = examples.filter(F.col("label").isNotNull() & is_held_out("loan_key"))
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                          metricName="areaUnderROC").evaluate(model.transform(test))
+
+
+def borrower_history(loans: DataFrame) -> DataFrame:
+    """What each loan's borrower profile had borrowed and defaulted on in earlier calendar
+    months. ``loans`` has one row per loan.
+
+    Loans are summed per profile and month first, so the running totals of a profile run over
+    its months, however many loans it has. Loans without an issue month are in no history and
+    have NULL in the four history columns."""
+    month = month_index(F.col("issue_month"))
+    monthly = (loans.where(F.col("issue_month").isNotNull())
+               .groupBy(F.col("borrower_profile_key").alias("_profile"), month.alias("_month"))
+               .agg(F.count("*").alias("n"), F.count_if(F.col("default_flag") == 1).alias("bad"),
+                    F.sum("loan_amount_usd").alias("amount")))
+    months = Window.partitionBy("_profile").orderBy("_month")
+    before = months.rowsBetween(Window.unboundedPreceding, -1)
+    history = monthly.select(
+        "_profile", "_month", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier_loans"),
+        F.coalesce(F.sum("bad").over(before), F.lit(0)).alias("earlier_bad_loans"),
+        F.coalesce(F.sum("amount").over(before), F.lit(0)).cast("decimal(28,2)").alias("earlier_amount_usd"),
+        (F.col("_month") - F.lag("_month").over(months)).alias("months_since_last_loan"))
+    return (loans.join(history, F.col("borrower_profile_key").eqNullSafe(F.col("_profile")) & (month == F.col("_month")), "left")
+            .select("loan_key", "borrower_profile_key", "issue_month", "earlier_loans", "earlier_bad_loans",
+                    "earlier_amount_usd", "months_since_last_loan"))

@@ -130,3 +130,22 @@ def portfolio_with_macro(portfolio: DataFrame, macro: DataFrame,
         m, F.col("issue_month") == F.col("period_month"), "left")
     return joined.select("issue_month", *PORTFOLIO_METRICS, *MACRO_INDICATORS,
                          build_stamp(build_time).alias("mart_loaded_at"))
+
+
+def industry_annual(structure: DataFrame, turnover: DataFrame) -> DataFrame:
+    """Businesses and persons employed per industry and survey year, all sizes and innovation
+    statuses together, beside the year's mean seasonally adjusted turnover index (NULL when
+    there is none). Both inputs are curated tables; only national figures count."""
+    measures = {"business_count": "Number of businesses", "persons_employed": "Persons employed"}
+    survey = (structure.where((F.col("region_label") == "Australia") & (F.col("employment_size_label") == "Total")
+                              & (F.col("innovation_status_label") == "Total") & F.col("period_year").isNotNull()
+                              & F.col("measure_label").isin(*measures.values()))
+              .groupBy("industry_code", "period_year")
+              .agg(F.min("industry_label").alias("industry_label"),
+                   *(F.max(F.when(F.col("measure_label") == label, F.col("obs_value"))).alias(name)
+                     for name, label in measures.items())))
+    index = (turnover.where((F.col("region_label") == "Australia") & (F.col("adjustment_type_label") == "Seasonally Adjusted")
+                            & (F.col("freq_code") == "M") & (F.col("measure_label") == "Business Turnover Index"))
+             .groupBy("industry_code", "period_year").agg(F.avg(F.col("obs_value").cast("double")).alias("turnover_index")))
+    return survey.join(index, ["industry_code", "period_year"], "left").select(
+        "industry_code", "industry_label", "period_year", *measures, "turnover_index")

@@ -393,6 +393,10 @@ def streaming_portfolio_monthly(spark: SparkSession, data_dir: str) -> DataFrame
     return portfolio.read_mart(spark, f"{run}/mart")
 
 
+def _current_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return upsert.merge_current_rows(None, tables.read_loans(spark, data_dir), "loan_key", upsert.loan_precedence())
+
+
 def loan_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per loan: the enriched loan rows of ``data_dir`` (original rows,
     repeats and later corrections alike) merged into a current-state fact, where among a
@@ -401,8 +405,7 @@ def loan_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     The current table is rebuilt from the given loans on every run, so its contents
     depend only on them; ``operators.upsert.merge_current_rows`` merges new rows into a
     stored table incrementally, with new rows winning over stored ones."""
-    changes = _src(spark, data_dir).fct_loans_aud()
-    current = upsert.merge_current_rows(None, changes, "loan_key", upsert.loan_precedence())
+    current = fx.enrich_loans(_current_loans(spark, data_dir), tables.read_fx_daily(spark, data_dir))
     return Warehouse.for_session(spark).replace(current, "dwh", "fct_loans_aud_current")
 
 
@@ -439,3 +442,32 @@ def rate_gap_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_purpose_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each issue year's lending its largest purpose and borrower hold."""
     return analytics.loan_concentration(tables.read_loans(spark, data_dir))
+
+
+def portfolio_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly loan, revenue and risk totals in every other quoted currency."""
+    return fx.portfolio_by_currency(_src(spark, data_dir).mart_portfolio_monthly(), tables.read_fx_daily(spark, data_dir))
+
+
+def quarantine_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store sound loan rows as ``staging.loans_accepted`` and the others, with the rules
+    that they break, as ``staging.loans_quarantined``; return the latter."""
+    wh = Warehouse.for_session(spark)
+    judged = tables.read_loans(spark, data_dir).withColumn("reasons", quality.loan_faults())
+    wh.replace(judged.where(F.size("reasons") == 0).drop("reasons"), "staging", "loans_accepted")
+    return wh.replace(judged.where(F.size("reasons") > 0), "staging", "loans_quarantined")
+
+
+def borrower_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every loan's current row, what its borrower profile had borrowed before."""
+    from lendmart.operators import risk
+
+    return risk.borrower_history(_current_loans(spark, data_dir))
+
+
+def mart_industry_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses, persons employed and mean turnover index per industry and year, stored
+    as ``mart.mart_industry_annual``."""
+    src = _src(spark, data_dir)
+    mart = series.industry_annual(src.curated(BUSINESS_STRUCTURE), src.curated(BUSINESS_TURNOVER))
+    return Warehouse.for_session(spark).replace(mart, "mart", "mart_industry_annual")
