@@ -5,13 +5,15 @@ look-alikes (``1d10t``), spaces them out (``s c u m``) or repeats them (``stuuup
 suspicious word is a lattice of the letters that may have been meant, and the path that a
 character model finds most likely restores it (Viterbi decoding). The character model
 counts three-letter sequences of the whole corpus. A linear model, trained on labelled
-texts, scores the restored words and their beginnings.
+texts, scores the restored words, their beginnings, and beginnings that several words of a
+text share: in some languages an insult shows in many forms of one stem.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from functools import partial
 
 import numpy as np
@@ -120,7 +122,14 @@ def restore(word: str, model: np.ndarray) -> str:
 
 def _terms(word: str) -> list[str]:
     """What the scorer may know a restored word by: itself, or how it begins."""
-    return [word, *(word[:n] + "…" for n in (4, 5, 6) if len(word) > n)] if word else []
+    return [word, *(word[:n] + "…" for n in (4, 5, 6, 7) if len(word) > n)] if word else []
+
+
+def text_terms(restored: Iterable[str]) -> set[str]:
+    """The terms of a text's different restored words. Those that two words or more have
+    count as terms of their own as well, with a plus sign."""
+    counts = Counter(t for word in restored for t in _terms(word))
+    return counts.keys() | {t + "+" for t, n in counts.items() if n > 1}
 
 
 def restored_words(text: str, model: np.ndarray) -> set[str]:
@@ -130,7 +139,7 @@ def restored_words(text: str, model: np.ndarray) -> set[str]:
 def _text_terms(model):
     def run(batches):
         for batch in slices(batches):
-            terms = [sorted({t for w in restored_words(x or "", model.value) for t in _terms(w)}) for x in batch.column(0).to_pylist()]
+            terms = [sorted(text_terms(restored_words(x or "", model.value))) for x in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(terms, pa.list_(pa.string()))], names=["label", "terms"])
 
     return run
@@ -182,27 +191,25 @@ def train(docs: DataFrame, labels: DataFrame, model, id_col: str = "doc_id", tex
 
 def _scored(model, weights: dict[str, float], bias: float, text_col: str):
     def run(batches):
+        known = {t.removesuffix("+") for t in weights}
         harmless: set[str] = set()
-        telling: dict[str, frozenset[str]] = {}
+        telling: dict[str, str] = {}
 
-        def found_in(word: str, restored: str) -> frozenset[str]:
-            found = frozenset(t for t in _terms(restored) if t in weights)
-            if found:
-                telling[word] = found
-            else:
+        def found_in(word: str, restored: str) -> str:
+            """The restored word if it has a term that counts, else an empty one."""
+            if known.isdisjoint(_terms(restored)):
                 harmless.add(word)
-            return found
+                return ""
+            telling[word] = restored
+            return restored
 
         for batch in slices(batches):
             scores = []
             for text in batch.column(text_col).to_pylist():
                 text = text or ""
-                terms: set[str] = set()
-                for word in set(text.split()) - harmless:
-                    terms |= telling.get(word) or found_in(word, restore(word, model.value))
-                for run in _SPACED.findall(text):
-                    terms |= telling.get(run) or found_in(run, decode(run.lower(), model.value))
-                scores.append(bias + sum(weights[t] for t in sorted(terms)))
+                words = {telling.get(w) or found_in(w, restore(w, model.value)) for w in set(text.split()) - harmless}
+                words |= {telling.get(run) or found_in(run, decode(run.lower(), model.value)) for run in _SPACED.findall(text)}
+                scores.append(bias + sum(weights[t] for t in sorted(text_terms(words) & weights.keys())))
             if len(harmless) > 1_000_000:
                 harmless.clear()
             yield with_columns(batch, toxicity=pa.array(sigmoid(np.array(scores, np.float64))))
