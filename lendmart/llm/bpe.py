@@ -27,6 +27,8 @@ from lendmart.llm.batches import as_bytes, slices, with_columns
 from lendmart.llm.storage import stored
 
 COMMON_WORDS = 250_000
+# Longer words, in bytes, aren't put in the table, so its size in memory is bounded too.
+LONGEST_COMMON_WORD = 64
 # Ids and pieces take much more room than the text, so fewer rows are handled at once.
 ROWS_AT_ONCE = 250
 # A worker's word counts are handed on when it has this many words.
@@ -95,9 +97,9 @@ def _least_count(words: DataFrame, most: int) -> int:
 
 
 def word_table(docs: DataFrame, tokenizer_file, most: int, text_col: str = "text") -> DataFrame:
-    """(word, ids): the most common distinct words, each encoded once; ``most`` rows at most,
+    """(word, ids): the most common distinct words, long ones apart, each encoded once; ``most`` rows at most,
     and all words that occur equally often or none of them."""
-    words = stored(word_counts(docs, text_col), "word-counts")
+    words = stored(word_counts(docs, text_col).where(F.octet_length("word") <= LONGEST_COMMON_WORD), "word-counts")
     return words.where(F.col("n") >= _least_count(words, most)).select("word").mapInArrow(
         _encode_words(tokenizer_file), "word binary, ids binary")
 
