@@ -24,6 +24,7 @@ from lendmart.llm.weak_labels import ABSTAIN, GOOD, JUNK, VoteModel, fit_votes
 
 SHAPES = 254
 SAMPLE_DOCS = 20_000
+HASH_RANGE = 1 << 40
 # Bytes by what they are in a token's shape: capitals, other letters, digits, themselves.
 _KIND = bytes(65 if 65 <= b <= 90 else 97 if 97 <= b <= 122 or b >= 128 else 48 if 48 <= b <= 57 else b for b in range(256))
 _CAPITALS = bytes(range(65, 91))
@@ -100,13 +101,14 @@ def _examples(model: VoteModel):
 
 def train(docs: DataFrame, text_col: str = "text", sample_docs: int = SAMPLE_DOCS) -> np.ndarray:
     """Weights of the scorer. The labellers' accuracies come from all texts, the scorer from
-    about ``sample_docs`` of them, chosen by a hash of the text."""
+    ``sample_docs`` of them at most, give or take a few, chosen by a hash of the text. Copies
+    count once, so a text with very many of them can't swell the sample."""
     votes = docs.select(text_col).mapInArrow(_votes, "votes array<int>, n long").groupBy("votes").agg(F.sum("n").alias("n"))
     patterns = [(tuple(row.votes), row.n) for row in votes.collect()]
     model = fit_votes(patterns, N_LABELLERS)
     share = min(1.0, sample_docs / max(1, sum(n for _, n in patterns)))
-    chosen = F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < int(share * 1_000_000) + 1
-    sample = docs.select(text_col).where(chosen).mapInArrow(_examples(model), "features binary, good double").toArrow()
+    chosen = F.pmod(F.xxhash64(text_col), F.lit(HASH_RANGE)) < int(share * HASH_RANGE) + 1
+    sample = docs.select(text_col).where(chosen).distinct().mapInArrow(_examples(model), "features binary, good double").toArrow()
     if not sample.num_rows:
         return np.zeros(SHAPES + 3)
     rows = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float32).reshape(-1, SHAPES + 2)
