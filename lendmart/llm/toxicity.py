@@ -26,6 +26,7 @@ from lendmart.llm.linear import fit_logistic, sigmoid
 from lendmart.llm.storage import stored
 
 LABELLED_DOCS = 40_000
+HASH_RANGE = 1 << 40
 N_TERMS = 400
 LEAST_TEXTS = 3
 # What a look-alike may stand for.
@@ -168,7 +169,7 @@ def train(docs: DataFrame, labels: DataFrame, model, id_col: str = "doc_id", tex
     ``labelled_docs`` of the labelled texts at most."""
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
     share = min(1.0, labelled_docs / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000) + 1).groupBy(id_col).agg(
+    chosen = known.where(F.pmod(F.xxhash64(id_col), F.lit(HASH_RANGE)) < int(share * HASH_RANGE) + 1).groupBy(id_col).agg(
         F.max(label_col).cast("int").alias("_label"))
     # The sample has a fixed size, so it can go to every worker. Equal texts count once.
     texts = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).select(text_col, "_label").dropDuplicates()
