@@ -76,6 +76,11 @@ def fill(sizes: dict[int, int], room: float, rng: np.random.Generator) -> tuple[
     return taken, room
 
 
+def _smallest(sizes: dict[int, int], taken: list[int]) -> int | None:
+    """The smallest entry that isn't taken."""
+    return min(set(sizes) - set(taken), key=lambda k: (sizes[k], k), default=None)
+
+
 @dataclass
 class _Source:
     """A source's blocks with their sizes, and what the mix takes of them."""
@@ -122,8 +127,7 @@ def assign_shards(docs: DataFrame, weight: Callable[[int], float] = cyclic_weigh
         source.target = target
         source.epochs = int(target // source.size) if source.size else 0
         source.taken, source.room = fill(source.blocks, target - source.epochs * source.size, rng)
-        others = sorted(set(source.blocks) - set(source.taken))
-        source.open = others[0] if others else None
+        source.open = _smallest(source.blocks, source.taken)
     _close_gaps(sizes, mixed, rng)
 
     draws = [s.epochs * list(s.blocks) + [b for b in s.taken] + [s.open] * bool(s.closing) for s in mixed]
@@ -155,7 +159,12 @@ def _close_gaps(sizes: DataFrame, sources: list[_Source], rng: np.random.Generat
                 .groupBy("source", _digit(1).alias("part")).agg(F.sum("size").alias("size")).collect()):
         parts.setdefault(row.source, {})[row.part] = row.size
     for source in sources:
-        source.closing, source.room = fill(parts.get(source.name, {}), source.room, rng)
+        sizes_left = parts.get(source.name, {})
+        source.closing, source.room = fill(sizes_left, source.room, rng)
+        last = _smallest(sizes_left, source.closing)
+        # A little over the target may be nearer to it than a little under.
+        if last is not None and sizes_left[last] < 2 * source.room:
+            source.closing.append(last)
 
 
 def mix(docs: DataFrame, weight: Callable[[int], float] = cyclic_weight, seed: int = 1, n_shards: int = N_SHARDS,
