@@ -32,6 +32,7 @@ SLOTS = 4
 BUCKETS = 1 << 14
 MOST_KICKS = 500
 FULL = 65535
+FULL_TABLE = b"\xff" * (2 * BUCKETS * SLOTS)
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -213,8 +214,13 @@ class LineIndex:
         shared = stored(counted.where(F.col("n") >= self.min_docs).select("key", "last_doc"), "shared-lines")
         changes = self.shared.select("key", F.lit(-1).alias("by")).union(shared.select("key", F.lit(1)))
         changes = changes.groupBy("key").agg(F.sum("by").alias("by")).where("by <> 0").select(_shard_of("key"), "key", "by")
-        filters = changes.groupBy("shard").cogroup(self.filters.groupBy("shard")).applyInPandas(
-            _updated, "shard int, slots binary")
+        # A shard with more keys than slots answers yes to all, and no task gets its keys.
+        full = F.broadcast(changes.groupBy("shard").agg(F.count_if(F.col("by") > 0).alias("came"))
+                           .where(F.col("came") > BUCKETS * SLOTS).select("shard")
+                           .union(self.filters.where(F.col("slots") == F.lit(FULL_TABLE)).select("shard")).distinct())
+        filters = changes.join(full, "shard", "left_anti").groupBy("shard").cogroup(
+            self.filters.join(full, "shard", "left_anti").groupBy("shard")).applyInPandas(_updated, "shard int, slots binary")
+        filters = filters.union(full.withColumn("slots", F.lit(FULL_TABLE)))
         return replace(self, references=references, shared=shared, filters=stored(filters, "line-filters"))
 
     def drop_shared_lines(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -207,3 +207,14 @@ def test_mix_comes_near_its_targets(spark, docs, none):
     assert all(abs(got / target - 1) < 0.01 for target, got in taken.values())
     assert mixing.mix(table, n_shards=8).count() == mixing.mix(table.repartition(7), n_shards=8).count()
     assert mixing.mix(docs, n_shards=4).columns == docs.columns and mixing.mix(none).collect() == []
+
+
+def test_full_filters_pass_every_document_on(docs, spark, monkeypatch):
+    index = line_dedup.LineIndex.empty(spark, min_chars=40, min_docs=5)
+    expected = by_row(index.insert(docs).drop_shared_lines(docs), "doc_id", "text", "n_dropped")
+    monkeypatch.setattr(line_dedup, "BUCKETS", 0)  # no key fits
+    overfull = index.insert(docs)
+    monkeypatch.undo()
+    assert overfull.filters.count() and all(set(r.slots) == {255} for r in overfull.filters.collect())
+    assert by_row(overfull.drop_shared_lines(docs), "doc_id", "text", "n_dropped") == expected
+    assert overfull.insert(docs).filters.count() == overfull.filters.count()
