@@ -31,8 +31,8 @@ def loan_precedence() -> tuple[Column, ...]:
     )
 
 
-def reduce_to_current(rows: DataFrame, key: str, precedence: tuple[Column, ...]) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``precedence`` values; remaining
+def reduce_to_current(rows: DataFrame, key: str | list[str], precedence: tuple[Column, ...]) -> DataFrame:
+    """One row per ``key`` (a column or several): the row with the greatest ``precedence`` values; remaining
     ties between different rows go to the greater row by a hash of all its columns, so
     the choice is deterministic."""
     cols = rows.columns

@@ -10,8 +10,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmart.operators.conform import StatisticsDataset
+from lendmart.functions.numbers import plain_decimal
+from lendmart.operators.conform import OBS_VALUE_TYPE, StatisticsDataset
 from lendmart.operators.sheets import clean_sheets, typed_rates
+from lendmart.operators.upsert import reduce_to_current
 from lendmart.plans.datasets import DATASETS
 from lendmart.plans.reports import union_all
 from lendmart.plans.warehouse import BUILD_ORDER, SourceTables, derive_from_stored, write_tables
@@ -20,6 +22,10 @@ from lendmart.sources.sinks import Warehouse, write_csv
 from lendmart.sources.tables import RATE_SERIES
 from lendmart.sources.workbook import workbook_scan
 
+# What identifies a labour force observation, and the monthly files that revise them.
+OBSERVATION_KEY = ("measure", "sex", "age", "tsest", "region", "freq", "time_period")
+RELEASE_FILE = r"^labour_force_([0-9]{4}_[0-9]{2})\.csv$"
+
 
 def table_name_for(file_name: str) -> str:
     """The raw table name of a file: its name without '.csv'."""
@@ -111,3 +117,41 @@ def clean_rate_workbooks(spark: SparkSession, workbook_dir: str, csv_dir: str |
     if csv_dir is not None:
         write_csv(clean, csv_dir)
     return clean
+
+
+def _release_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The records of all labour force releases among the files: file_name, record_no,
+    n_fields, and the key and obs_value by each file's own header."""
+    records = csv_files.csv_raw_load(spark, paths, count_fields=True).where(F.col("file_name").rlike(RELEASE_FILE))
+    names = (csv_files.normalize_headers(csv_files.header_lines(spark, paths))
+             .groupBy("file_name").agg(F.map_from_entries(F.collect_list(F.struct("column_name", "position"))).alias("_at")))
+    place = lambda name: F.col("_at")[name]
+    return records.join(names, "file_name").select(
+        "file_name", "record_no", "fields", *(F.get("fields", place(c)).alias(c) for c in (*OBSERVATION_KEY, "obs_value")),
+        F.coalesce(F.col("n_fields") > place("obs_value"), F.lit(False)).alias("_whole"))
+
+
+def merge_labour_force_releases(spark: SparkSession, loaded: DataFrame, paths: str | list[str],
+                                warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge the monthly labour force files among ``paths`` into the ``loaded`` observations.
+
+    Each observation keeps its newest record whole: a file's before a loaded one, a later
+    month's before an earlier one's, and the later record of a file; of loaded rows the one
+    with the greatest structure_id. A newest record without a usable value gives NULL, as the
+    value was withdrawn. Records that end before their value, or lack a part of the key, are
+    stored as ``raw.labour_force_quarantined`` and change nothing. The result is stored as
+    ``raw.labour_force_merged``; merging the same files again gives the same table."""
+    wh = warehouse or Warehouse.for_session(spark)
+    records = _release_records(spark, paths)
+    sound = F.col("_whole") & ~F.greatest(*(F.col(c).isNull() for c in OBSERVATION_KEY))
+    wh.replace(records.where(~sound).select("file_name", "record_no", "fields"), "raw", "labour_force_quarantined")
+    value = plain_decimal(F.col("obs_value")).cast(OBS_VALUE_TYPE).alias("obs_value")
+    revised = records.where(sound).select(
+        *OBSERVATION_KEY, value, F.col("file_name").alias("source_file"),
+        F.regexp_extract("file_name", RELEASE_FILE, 1).alias("_release"), "record_no")
+    stored = loaded.select(
+        *OBSERVATION_KEY, value, F.lit(None).cast("string").alias("source_file"),
+        F.col("structure_id").alias("_release"), F.lit(0).cast("long").alias("record_no"))
+    newest = reduce_to_current(stored.union(revised), list(OBSERVATION_KEY),
+                               (F.col("source_file").isNotNull(), F.col("_release"), F.col("record_no")))
+    return wh.replace(newest.drop("_release", "record_no"), "raw", "labour_force_merged")
