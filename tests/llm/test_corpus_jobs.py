@@ -191,6 +191,18 @@ def test_disguised_words_are_restored_and_scored(spark, none):
     assert toxicity.score_toxicity(none, labels).collect() == []
 
 
+def test_disguises_at_word_ends_in_runs_and_by_doubling_are_seen(spark):
+    insults = ["idiot", "stupid", "scum", "trash"]  # made-up labelled texts
+    texts = [(k, f"{PROSE} you are {insults[k // 3 % 4] if k % 3 == 0 else 'a friend'} today {k}") for k in range(240)]
+    hidden = ["s c u m.", "i d i o t,", "are a s c u m", "stuupid", "!diot", "+rash", "|diot", "(!diot!)", "s t u u p i d!"]  # made up
+    docs = spark.createDataFrame(texts + [(500 + k, f"{PROSE} you {w}") for k, w in enumerate(["friend", *hidden])], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k, _ in texts], "doc_id long, toxic int")
+    scored = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert [w for k, w in enumerate(hidden, 501) if scored[k] <= 5 * scored[500]] == []
+    model = toxicity.char_model(docs)
+    assert toxicity.readings("good", model)[0] == "good" and toxicity.readings("idiot!", model)[0] == "idiot"
+
+
 def test_targets_are_capped_and_add_up():
     found = mixing.targets([10, 1000, 50], [3, 1, 2])
     assert found[0] == 30 and found[2] == 150 and abs(sum(found) - 1060) < 1e-9
