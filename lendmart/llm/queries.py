@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmart.llm import bpe, chat, embedding_links, line_dedup, mixing, quality_classifier, quality_rules, simhash, toxicity, warc
+from lendmart.llm import (alignment, bpe, chat, embedding_links, importance, line_dedup, mixing, passages, quality_classifier,
+                          quality_rules, simhash, toxicity, warc)
 from lendmart.llm.storage import stored
 from lendmart.session import checkpoint_root, new_run_folder
 from lendmart.sources.tables import read_table
@@ -96,3 +97,22 @@ def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, labels).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def align_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and one of pieces cover each other, by document."""
+    path = lambda name: os.path.join(os.environ["TOKENIZER_DIR"], name)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return alignment.align_tokenizers(docs, path("byte_bpe_50k.tiktoken"), path("piece_bpe_32k.model"))
+
+
+def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without passages of 13 words or more that an earlier document holds."""
+    kept = passages.drop_earlier_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_words=13)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def draw_documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the twentieth that is drawn by it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return importance.rank_by_importance(docs, read_table(spark, data_dir, "benchmark"), percent=5, min_words=20, seed=42)
