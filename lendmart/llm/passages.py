@@ -14,7 +14,7 @@ cut into shards by content instead:
    go to their anchor's shard, in the order of their first documents. Each is matched against the
    automaton of those before it, which says for each window the first document that holds it.
 
-Words are compared by 64-bit hashes, and a match needs ``min_words`` of them in order.
+Where pieces are equal is told by 64-bit hashes of anchor and content together.
 """
 
 from __future__ import annotations
@@ -23,12 +23,13 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.llm.batches import as_bytes, with_columns
-from lendmart.llm.storage import stored
+from lendmart.llm.storage import clear_shuffles, stored
 from lendmart.llm.words import split_words, text_slices
 
 ANCHOR_WORDS = 3
@@ -36,6 +37,7 @@ ANCHOR_WORDS = 3
 MOST_PIECES = 1000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(ODD), -1, 2 ** 64))
+NO_MARKS = "CAST(ARRAY() AS ARRAY<STRUCT<place: BIGINT, windows: INT>>)"
 
 
 class SuffixAutomaton:
@@ -100,7 +102,8 @@ class SuffixAutomaton:
 
 
 def _hashes(words) -> np.ndarray:
-    return np.array([xxhash.xxh64_intdigest(w) for w in words.distinct.to_pylist()], np.uint64)[words.code] if len(words.code) else np.zeros(0, np.uint64)
+    """A hash of every word, in order."""
+    return np.frombuffer(b"".join(map(xxhash.xxh64_digest, words.distinct.to_pylist())), np.uint64)[words.code]
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -172,8 +175,8 @@ def _places(lists: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, p
 
 
 def _extract(text_col: str, run: int):
-    """The words of every marked piece, as hashes. Those of a crowded anchor become their
-    windows, each with its own hash for an anchor and no words."""
+    """The words of every marked piece. Those of a crowded anchor become their windows, each
+    with its own hash for an anchor and no words."""
     def extract(batches):
         for batch in text_slices(batches, text_col):
             words = split_words(batch.column(text_col))
@@ -189,10 +192,10 @@ def _extract(text_col: str, run: int):
                 else:
                     own, at, sizes = np.flatnonzero(which), begins[which], windows[which] + np.int64(run - 1)
                     key, content = anchor[own], _run_hashes(hashes, at, at + sizes).view(np.int64)
-                ends = pa.py_buffer(np.append(0, np.cumsum(8 * sizes)).astype(np.int32))
-                data = pa.py_buffer(hashes[_spread(at, sizes)])
+                ends = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
+                held = pa.ListArray.from_arrays(ends, words.distinct.take(pa.array(words.code[_spread(at, sizes)])))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key), pa.array(content), pa.Array.from_buffers(pa.binary(), len(own), [None, ends, data]),
+                    [pa.array(key), pa.array(content), pc.binary_join(held, b" "),
                      batch.column("_id").take(pa.array(row[own])), pa.array(place[own] + at - begins[own])],
                     names=["anchor", "content", "words", "id", "place"])
 
@@ -207,7 +210,7 @@ def _match(run: int):
         for batch in batches:
             holders = []
             for key, words, first in zip(*(batch.column(c).to_pylist() for c in ("anchor", "words", "first"))):
-                words = np.frombuffer(words, np.uint64).tolist()
+                words = words.split()
                 own = [first] * max(1, len(words) - run + 1)
                 if key != anchor:
                     anchor, automaton, held = key, None, (words, first)
@@ -243,6 +246,38 @@ def _remove(text_col: str, run: int):
     return remove
 
 
+def _find_repeats(texts: DataFrame, run: int, most_pieces: int) -> DataFrame:
+    """By document: ``whole``, the pieces that go, and ``parts``, those that agree with others in part."""
+    pieces = stored(texts.mapInArrow(_cut("_id", "text", run), "anchor long, content long, id long, place long, windows int"), "anchors")
+    shared = pieces.groupBy("anchor").agg(
+        F.min("id").alias("first"), F.max("id").alias("last"), F.min("content").alias("one"), F.max("content").alias("other"),
+        F.count("*").alias("n")).where("first < last").select(
+        "anchor", "first", (F.col("one") == F.col("other")).alias("equal"), (F.col("n") > most_pieces).alias("crowded"))
+    found = pieces.join(shared, "anchor").where("NOT equal OR id > first")
+    return stored(found.groupBy("id").agg(
+        F.collect_set(F.when(F.col("equal"), F.struct("place", "windows"))).alias("whole"),
+        F.collect_set(F.when(~F.col("equal"), F.struct("place", "windows", "anchor", "crowded"))).alias("parts")), "repeats")
+
+
+def _extract_pieces(texts: DataFrame, repeats: DataFrame, run: int) -> DataFrame:
+    parts = repeats.where(F.size("parts") > 0).select(F.col("id").alias("_id"), F.col("parts").alias("_marks"))
+    return stored(texts.join(parts, "_id").mapInArrow(
+        _extract("text", run), "anchor long, content long, words binary, id long, place long"), "pieces")
+
+
+def _mark_earlier(repeats: DataFrame, pieces: DataFrame, run: int) -> DataFrame:
+    """(_id, _marks): all places of each document that an earlier one holds."""
+    different = pieces.groupBy("anchor", "content").agg(F.min("id").alias("first"), F.any_value("words").alias("words"))
+    matched = different.repartition("anchor").sortWithinPartitions("anchor", "first").mapInArrow(
+        _match(run), "anchor long, content long, holders array<long>")
+    held = pieces.select("anchor", "content", "id", "place").join(matched, ["anchor", "content"])
+    windows = held.select("id", "place", F.posexplode("holders").alias("k", "holder")).where("holder < id")
+    mark = F.struct((F.col("place") + F.col("k")).alias("place"), F.lit(1).alias("windows"))
+    more = windows.groupBy("id").agg(F.collect_set(mark).alias("more"))
+    return stored(repeats.select("id", "whole").join(more, "id", "left").select(
+        F.col("id").alias("_id"), F.concat("whole", F.coalesce("more", F.expr(NO_MARKS))).alias("_marks")), "marks")
+
+
 def drop_earlier_passages(docs: DataFrame, min_words: int = 13, id_col: str = "doc_id", text_col: str = "text",
                           most_pieces: int = MOST_PIECES) -> DataFrame:
     """``docs`` without the words covered by a window of ``min_words`` words that also begins in a
@@ -253,29 +288,13 @@ def drop_earlier_passages(docs: DataFrame, min_words: int = 13, id_col: str = "d
     document, which repeats nothing of itself; rows with a null id stay whole and count for no
     other. Columns named like the new ones, _id or _marks are replaced."""
     docs = docs.drop("n_words", "n_removed", "_id", "_marks").withColumn("_id", F.col(f"`{id_col}`").cast("long"))
-    pieces = docs.where("_id IS NOT NULL").select("_id", F.col(f"`{text_col}`").alias("text")).mapInArrow(
-        _cut("_id", "text", min_words), "anchor long, content long, id long, place long, windows int")
-    shared = pieces.groupBy("anchor").agg(
-        F.min("id").alias("first"), F.max("id").alias("last"), F.min("content").alias("one"), F.max("content").alias("other"),
-        F.count("*").alias("n")).where("first < last").select(
-        "anchor", "first", (F.col("one") == F.col("other")).alias("equal"), (F.col("n") > most_pieces).alias("crowded"))
-    found = pieces.join(shared, "anchor").where("NOT equal OR id > first")
-    mark = F.struct("place", "windows")
-    part = F.struct("place", "windows", "anchor", "crowded")
-    marked = stored(found.groupBy("id").agg(F.collect_set(F.when(F.col("equal"), mark)).alias("whole"),
-                                            F.collect_set(F.when(~F.col("equal"), part)).alias("parts")), "repeats")
-    texts = docs.select("_id", F.col(f"`{text_col}`").alias("text"))
-    parts = texts.join(marked.where(F.size("parts") > 0).select(F.col("id").alias("_id"), F.col("parts").alias("_marks")), "_id")
-    parts = stored(parts.mapInArrow(_extract("text", min_words), "anchor long, content long, words binary, id long, place long"), "pieces")
-    different = parts.groupBy("anchor", "content").agg(F.min("id").alias("first"), F.any_value("words").alias("words"))
-    matched = different.repartition("anchor").sortWithinPartitions("anchor", "first").mapInArrow(
-        _match(min_words), "anchor long, content long, holders array<long>")
-    earlier = parts.select("anchor", "content", "id", "place").join(matched, ["anchor", "content"]).select(
-        "id", "place", F.posexplode("holders").alias("k", "holder")).where("holder < id")
-    earlier = earlier.groupBy("id").agg(F.collect_set(F.struct((F.col("place") + F.col("k")).alias("place"), F.lit(1).alias("windows"))).alias("more"))
-    none = F.array().cast("array<struct<place: long, windows: int>>")
-    marks = marked.select("id", "whole").join(earlier, "id", "left").select(
-        F.col("id").alias("_id"), F.concat("whole", F.coalesce("more", none)).alias("_marks"))
-    rows = docs.join(marks, "_id", "left").withColumn("_marks", F.coalesce("_marks", none)).select(*(f"`{c}`" for c in docs.columns), "_marks")
+    texts = docs.where("_id IS NOT NULL").select("_id", F.col(f"`{text_col}`").alias("text"))
+    repeats = _find_repeats(texts, min_words, most_pieces)
+    clear_shuffles(docs.sparkSession)
+    pieces = _extract_pieces(texts, repeats, min_words)
+    clear_shuffles(docs.sparkSession)
+    marks = _mark_earlier(repeats, pieces, min_words)
+    clear_shuffles(docs.sparkSession)
+    rows = docs.join(marks, "_id", "left").withColumn("_marks", F.coalesce("_marks", F.expr(NO_MARKS))).select(*(f"`{c}`" for c in docs.columns), "_marks")
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "_id")
     return rows.mapInArrow(_remove(text_col, min_words), f"{kept}, n_words long, n_removed long")

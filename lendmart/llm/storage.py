@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.session import checkpoint_root, new_run_folder
 
@@ -15,3 +17,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_folder(checkpoint_root(df.sparkSession), name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def clear_shuffles(spark: SparkSession) -> None:
+    """Free the disk space of finished steps. Spark deletes shuffle files when the driver has
+    collected the plans that made them as garbage, which may take until long after a large step
+    is stored; this asks for it now. Plans that are still referred to keep theirs."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
