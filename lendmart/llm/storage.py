@@ -22,6 +22,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def clear_shuffles(spark: SparkSession) -> None:
     """Free the disk space of finished steps. Spark deletes shuffle files when the driver has
     collected the plans that made them as garbage, which may take until long after a large step
-    is stored; this asks for it now. Plans that are still referred to keep theirs."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    is stored; this asks for it now, twice, as the first time only ends what refers to them.
+    Plans that are still in use keep theirs."""
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
