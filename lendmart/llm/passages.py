@@ -248,7 +248,8 @@ def _remove(text_col: str, run: int):
 
 def _find_repeats(texts: DataFrame, run: int, most_pieces: int) -> DataFrame:
     """By document: ``whole``, the pieces that go, and ``parts``, those that agree with others in part."""
-    pieces = stored(texts.mapInArrow(_cut("_id", "text", run), "anchor long, content long, id long, place long, windows int"), "anchors")
+    # Cut twice, as the pieces take as much room as the texts.
+    pieces = texts.mapInArrow(_cut("_id", "text", run), "anchor long, content long, id long, place long, windows int")
     shared = pieces.groupBy("anchor").agg(
         F.min("id").alias("first"), F.max("id").alias("last"), F.min("content").alias("one"), F.max("content").alias("other"),
         F.count("*").alias("n")).where("first < last").select(
