@@ -23,22 +23,16 @@ def loan_status_rank() -> Column:
 
 
 def loan_precedence() -> tuple[Column, ...]:
-    """Status first, then a known default indicator, then the larger risk amount."""
-    return (
-        loan_status_rank(),
-        F.col("is_defaulted").isNotNull().cast("int"),
-        F.coalesce(F.col("estimated_risk_amount_usd"), F.lit(-1).cast("decimal(18,2)")),
-    )
+    """Status first, then the larger risk amount, an unknown one being the lowest."""
+    return loan_status_rank(), F.col("estimated_risk_amount_usd")
 
 
 def reduce_to_current(rows: DataFrame, key: str | list[str], precedence: tuple[Column, ...]) -> DataFrame:
-    """One row per ``key`` (a column or several): the row with the greatest ``precedence`` values; remaining
-    ties between different rows go to the greater row by a hash of all its columns, so
-    the choice is deterministic."""
+    """One row per ``key`` (a column or several): the row with the greatest ``precedence``
+    values, then the greater row, compared column by column. NULL is lowest throughout, so the
+    choice never depends on the order of the rows."""
     cols = rows.columns
-    tie = F.xxhash64(*[F.col(c) for c in cols])
-    ranked = F.struct(*[p.alias(f"_p{i}") for i, p in enumerate(precedence)], tie.alias("_tie"),
-                      F.struct(*[F.col(c) for c in cols]).alias("_row"))
+    ranked = F.struct(*[p.alias(f"_p{i}") for i, p in enumerate(precedence)], F.struct(*[F.col(c) for c in cols]).alias("_row"))
     best = rows.groupBy(key).agg(F.max(ranked).alias("_best"))
     return best.select(*[F.col("_best._row").getField(c).alias(c) for c in cols])
 

@@ -61,4 +61,3 @@ LABOUR_FORCE = StatisticsDataset(
 
 # In build order.
 DATASETS = (BUSINESS_STRUCTURE, BUSINESS_TURNOVER, LABOUR_FORCE)
-DATASETS_BY_NAME = {d.name: d for d in DATASETS}

@@ -7,13 +7,15 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendmart.functions.numbers import plain_decimal
 from lendmart.operators.conform import OBS_VALUE_TYPE, StatisticsDataset
+from lendmart.operators.series import MACRO_INDICATORS, PORTFOLIO_METRICS
 from lendmart.operators.sheets import clean_sheets, typed_rates
 from lendmart.operators.upsert import reduce_to_current
+from lendmart.operators.versions import changed_figures, changed_rows
 from lendmart.plans.datasets import DATASETS
 from lendmart.plans.reports import union_all
 from lendmart.plans.warehouse import BUILD_ORDER, SourceTables, derive_from_stored, write_tables
@@ -87,6 +89,13 @@ def _all_records(spark: SparkSession, dataset: StatisticsDataset, files: dict[st
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def delivered_statistics(spark: SparkSession, paths: str | list[str]) -> dict[str, DataFrame]:
+    """The raw statistics tables that a delivery of files makes, by name, without storing them.
+    Malformed quoting in any file fails the call."""
+    files = read_statistics_files(spark, paths)
+    return {dataset.raw_table: _all_records(spark, dataset, files) for dataset in DATASETS}
+
+
 def build_warehouse_from_files(spark: SparkSession, statistics_files: str | list[str], workbook_dir: str,
                                series_map: DataFrame, loans: DataFrame,
                                warehouse: Warehouse | None = None) -> DataFrame:
@@ -99,11 +108,11 @@ def build_warehouse_from_files(spark: SparkSession, statistics_files: str | list
     the first statistics table is written, so a malformed delivery leaves the layers after
     the raw one as they were."""
     wh = warehouse or Warehouse.for_session(spark)
-    files = read_statistics_files(spark, statistics_files)
+    delivered = delivered_statistics(spark, statistics_files)
     rates = typed_rates(workbook_scan(spark, workbook_dir), series_map, list(RATE_SERIES))
     loaded = {"loans": loans, "fx_daily": wh.replace(rates, "raw", "fx_daily")}
-    for dataset in DATASETS:
-        loaded[dataset.raw_table] = wh.replace(_all_records(spark, dataset, files), "raw", dataset.raw_table)
+    for name, records in delivered.items():
+        loaded[name] = wh.replace(records, "raw", name)
     stored = write_tables(wh, BUILD_ORDER, derive_from_stored(SourceTables(spark, given=loaded)))
     return stored["mart_portfolio_with_macro"]
 
@@ -142,6 +151,46 @@ def merge_labour_force_releases(spark: SparkSession, loaded: DataFrame, paths: s
     stored as ``raw.labour_force_quarantined`` and change nothing. The result is stored as
     ``raw.labour_force_merged``; merging the same files again gives the same table."""
     wh = warehouse or Warehouse.for_session(spark)
+    stored, revised = _observations(spark, loaded, paths, wh)
+    newest = reduce_to_current(stored.union(revised), list(OBSERVATION_KEY),
+                               (F.col("source_file").isNotNull(), F.col("_release"), F.col("record_no")))
+    return wh.replace(newest.drop("_release", "record_no"), "raw", "labour_force_merged")
+
+
+def labour_force_vintages(spark: SparkSession, loaded: DataFrame, paths: str | list[str],
+                          warehouse: Warehouse | None = None) -> DataFrame:
+    """Every labour force value with the releases in which it stood, stored as
+    ``raw.labour_force_vintages``.
+
+    One row per observation and unbroken run of releases with the same obs_value: ``known_from``
+    is the month (YYYY-MM) of the release that brought it, NULL for loaded rows, and ``known_to``
+    that of the release that changed it, NULL while it stands. A release changes only the
+    observations it holds, by its last record of each; NULL, a withdrawn value, is a value too.
+    Bad records are set aside as in the merge."""
+    wh = warehouse or Warehouse.for_session(spark)
+    stored, revised = _observations(spark, loaded, paths, wh)
+    month = F.when(F.col("source_file").isNotNull(), F.translate("_release", "_", "-")).alias("known_from")
+    newest = (stored.union(revised).groupBy(*OBSERVATION_KEY, month)
+              .agg(F.max(F.struct("_release", "record_no", "obs_value"))["obs_value"].alias("obs_value")))
+    releases = Window.partitionBy(*OBSERVATION_KEY).orderBy(F.asc_nulls_first("known_from"))
+    place, before = F.row_number().over(releases), F.lag("obs_value").over(releases)
+    changes = newest.withColumn("_new", (place == 1) | ~F.col("obs_value").eqNullSafe(before)).where("_new")
+    history = changes.select(*OBSERVATION_KEY, "obs_value", "known_from", F.lead("known_from").over(releases).alias("known_to"))
+    return wh.replace(history, "raw", "labour_force_vintages")
+
+
+def values_known_at(history: DataFrame, month: str | None) -> DataFrame:
+    """The observations and values that stood once the release of ``month`` (YYYY-MM) was out;
+    without a month, those of the loaded rows."""
+    begun, month = F.col("known_from").isNull(), F.lit(month).cast("string")
+    started = begun | F.coalesce(F.col("known_from") <= month, F.lit(False))
+    ended = F.coalesce(F.col("known_to") <= month, F.lit(False))
+    return history.where(started & ~ended).select(*OBSERVATION_KEY, "obs_value")
+
+
+def _observations(spark: SparkSession, loaded: DataFrame, paths: str | list[str], wh: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The loaded observations and those of the release files, in the same columns. Records
+    that can't be used are stored apart."""
     records = _release_records(spark, paths)
     sound = F.col("_whole") & ~F.greatest(*(F.col(c).isNull() for c in OBSERVATION_KEY))
     wh.replace(records.where(~sound).select("file_name", "record_no", "fields"), "raw", "labour_force_quarantined")
@@ -152,6 +201,29 @@ def merge_labour_force_releases(spark: SparkSession, loaded: DataFrame, paths: s
     stored = loaded.select(
         *OBSERVATION_KEY, value, F.lit(None).cast("string").alias("source_file"),
         F.col("structure_id").alias("_release"), F.lit(0).cast("long").alias("record_no"))
-    newest = reduce_to_current(stored.union(revised), list(OBSERVATION_KEY),
-                               (F.col("source_file").isNotNull(), F.col("_release"), F.col("record_no")))
-    return wh.replace(newest.drop("_release", "record_no"), "raw", "labour_force_merged")
+    return stored, revised
+
+
+def layer_row_diff(spark: SparkSession, current: dict[str, DataFrame], paths: str | list[str]) -> DataFrame:
+    """Every row that differs between the curated statistics tables made of the ``current`` raw
+    tables (by name) and those that a delivery of files would make: table_name, row_values (text
+    of all columns but the value and the build time), obs_value, old_copies and new_copies."""
+    old, new = SourceTables(spark, given=current), SourceTables(spark, given=delivered_statistics(spark, paths))
+    parts = []
+    for dataset in DATASETS:
+        rows = changed_rows(*(side.curated(dataset).drop("dwh_loaded_at") for side in (old, new)))
+        values = [F.col(c).cast("string") for c in rows.columns[:-2] if c != "obs_value"]
+        parts.append(rows.select(F.lit(dataset.curated_table).alias("table_name"), F.array(*values).alias("row_values"),
+                                 "obs_value", "old_copies", "new_copies"))
+    return union_all(parts)
+
+
+def mart_delivery_impact(spark: SparkSession, current: SourceTables, statistics_files: str | list[str], workbook_dir: str,
+                         series_map: DataFrame) -> DataFrame:
+    """Every monthly figure of the combined mart that a delivery of statistics files and rate
+    workbooks would change: issue_month, figure, current_value and new_value. Nothing is stored."""
+    delivered = delivered_statistics(spark, statistics_files)
+    rates = typed_rates(workbook_scan(spark, workbook_dir), series_map, list(RATE_SERIES))
+    new = SourceTables(spark, given={**delivered, "fx_daily": rates, "loans": current.loans()})
+    return changed_figures(current.mart_portfolio_with_macro(), new.mart_portfolio_with_macro(), "issue_month",
+                           [*PORTFOLIO_METRICS, *MACRO_INDICATORS])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import threading
 import time
 import uuid
@@ -20,7 +21,8 @@ _CATALOG_LOCK = threading.Lock()
 @dataclass
 class Warehouse:
     """Tables stored as Parquet under ``root/<layer>/<table>`` and registered in the
-    session catalog as ``<layer>.<table>``.
+    session catalog as ``<layer>.<table>``, where the catalog's name has ``_`` for every
+    character that it doesn't allow.
 
     ``replace`` writes a new version folder and then points the catalog at it. Readers of
     the version before keep their files, a write that stops leaves it current, and a rerun
@@ -61,7 +63,7 @@ class Warehouse:
     def _register(self, layer: str, name: str, path: str) -> None:
         escaped = path.replace("'", "\\'")
         with _CATALOG_LOCK:
-            ident = f"{layer}.`{name.replace('`', '``')}`"
+            ident = f"{layer}.`{re.sub('[^A-Za-z0-9_]', '_', name)}`"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
             self.spark.sql(f"DROP TABLE IF EXISTS {ident}")
             self.spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION '{escaped}'")
