@@ -157,3 +157,41 @@ def loan_concentration(loans: DataFrame) -> DataFrame:
     return years.select(
         "issue_year", "dimension", (-F.col("top.smaller")).alias("largest_key"), "loan_count", "total_loan_amount_usd",
         (F.col("top.n") / F.col("loan_count")).alias("loan_share"), (F.col("top.amount").cast("double") / total).alias("amount_share"))
+
+
+def borrower_overlap(loans: DataFrame) -> DataFrame:
+    """New and returning borrowers of each month, over all purposes (level 'month') and by loan
+    purpose (level 'purpose', NULL being one of its own). A borrower is new in the first month
+    with a loan for any purpose. Loans without an issue month don't count.
+
+    Each borrower's months and purposes are first gathered into one set, which the calendar
+    bounds, so one shuffle by borrower is enough."""
+    held = F.struct(F.trunc("issue_month", "month").alias("period_month"), F.lit("purpose").alias("level"), "loan_purpose_key")
+    months = F.array_distinct(F.transform("held", lambda x: x.withField("level", F.lit("month")).withField("loan_purpose_key", F.lit(None).cast("int"))))
+    borrowers = loans.where("issue_month IS NOT NULL").groupBy("borrower_profile_key").agg(F.collect_set(held).alias("held"))
+    rows = borrowers.select(F.array_min("held")["period_month"].alias("first_month"), F.explode(F.concat("held", months)).alias("at"))
+    new = F.count_if(F.col("period_month") == F.col("first_month"))
+    return (rows.select("first_month", "at.*").groupBy("period_month", "level", "loan_purpose_key")
+            .agg(F.count("*").alias("borrowers"), new.alias("new_borrowers"), (F.count("*") - new).alias("returning_borrowers")))
+
+
+def weighted_sample(rows: DataFrame, group: str, weight: str, id_col: str, n: int, seed: int = 42) -> DataFrame:
+    """``n`` rows of each ``group`` (all of a smaller one), as if drawn one after another with
+    chances proportional to ``weight``; NULL is a group of its own, and only positive weights count.
+
+    Every row waits for a random time, exponential with its weight as the rate, and the first
+    ``n`` come. The time depends on the id and the seed alone, so the order and split of the rows
+    don't matter, and each task passes on ``n`` rows a group at most."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) + F.lit(0.5)) / F.lit(2.0 ** 53)
+    wait = -F.log(uniform) / F.col(weight).cast("double")
+    place = F.row_number().over(Window.partitionBy(group).orderBy("_wait", id_col))
+    return rows.where(F.col(weight) > 0).withColumn("_wait", wait).withColumn("_place", place).where(F.col("_place") <= n).drop("_wait", "_place")
+
+
+def audit_sample(loans: DataFrame, n: int = 20, seed: int = 42) -> DataFrame:
+    """``n`` loans per loan purpose, larger ones being likelier, with the number and amount of
+    all loans that they were drawn from. ``loans`` has one row per loan and is read twice."""
+    totals = loans.where("loan_amount_usd > 0").groupBy(F.col("loan_purpose_key").alias("_group")).agg(
+        F.count("*").alias("group_loans"), F.sum("loan_amount_usd").cast("decimal(28,2)").alias("group_amount_usd"))
+    drawn = weighted_sample(loans, "loan_purpose_key", "loan_amount_usd", "loan_key", n, seed)
+    return drawn.join(totals, F.col("loan_purpose_key").eqNullSafe(F.col("_group"))).drop("_group")

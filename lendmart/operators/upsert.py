@@ -27,14 +27,17 @@ def loan_precedence() -> tuple[Column, ...]:
     return loan_status_rank(), F.col("estimated_risk_amount_usd")
 
 
+def ranked_row(columns: list[str], precedence: tuple[Column, ...]) -> Column:
+    """A row as a value that is greater the more it deserves to be current: ``precedence``
+    first, then the row itself, ``_row``, column by column. NULL is lowest throughout."""
+    return F.struct(*[p.alias(f"_p{i}") for i, p in enumerate(precedence)], F.struct(*[F.col(c) for c in columns]).alias("_row"))
+
+
 def reduce_to_current(rows: DataFrame, key: str | list[str], precedence: tuple[Column, ...]) -> DataFrame:
-    """One row per ``key`` (a column or several): the row with the greatest ``precedence``
-    values, then the greater row, compared column by column. NULL is lowest throughout, so the
-    choice never depends on the order of the rows."""
-    cols = rows.columns
-    ranked = F.struct(*[p.alias(f"_p{i}") for i, p in enumerate(precedence)], F.struct(*[F.col(c) for c in cols]).alias("_row"))
-    best = rows.groupBy(key).agg(F.max(ranked).alias("_best"))
-    return best.select(*[F.col("_best._row").getField(c).alias(c) for c in cols])
+    """The greatest row by ``ranked_row`` of each ``key`` (a column or several), whatever order
+    the rows come in."""
+    best = rows.groupBy(key).agg(F.max(ranked_row(rows.columns, precedence)).alias("_best"))
+    return best.select(*[F.col("_best._row").getField(c).alias(c) for c in rows.columns])
 
 
 def merge_current_rows(target: DataFrame | None, changes: DataFrame, key: str,

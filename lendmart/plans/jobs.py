@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmart.operators import analytics, fx, quality, series, sheets, upsert
+from lendmart.operators import analytics, breaks, dependencies, fx, quality, series, sheets, upsert
 from lendmart.plans import reports
 from lendmart.plans import warehouse as layered
 from lendmart.plans.datasets import BUSINESS_STRUCTURE, BUSINESS_TURNOVER, DATASETS, LABOUR_FORCE
@@ -16,7 +16,7 @@ from lendmart.plans.warehouse import SourceTables, write_tables
 from lendmart.session import checkpoint_root, new_run_folder
 from lendmart.sources import csv_files, tables
 from lendmart.sources.sinks import Warehouse, write_csv
-from lendmart.streaming import enrichment, portfolio
+from lendmart.streaming import corrections, enrichment, portfolio
 
 # The frequency column of each raw statistics table.
 FREQUENCY_COLUMN = {
@@ -471,3 +471,33 @@ def mart_industry_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     src = _src(spark, data_dir)
     mart = series.industry_annual(src.curated(BUSINESS_STRUCTURE), src.curated(BUSINESS_TURNOVER))
     return Warehouse.for_session(spark).replace(mart, "mart", "mart_industry_annual")
+
+
+def borrower_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and returning borrowers per month and loan purpose."""
+    return analytics.borrower_overlap(tables.read_loans(spark, data_dir))
+
+
+def stratified_loan_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty current loans per purpose for an audit, with the totals to project findings by."""
+    checkpoint_root(spark)
+    return analytics.audit_sample(_current_loans(spark, data_dir).checkpoint(), 20)
+
+
+def portfolio_delta_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the loan files of ``data_dir``, one delivery each, to a monthly portfolio mart in
+    which every loan counts once; returns the mart after the last one."""
+    folder = _run_folder(spark, "corrected-portfolio")
+    corrections.start_corrected_portfolio(spark, data_dir, folder, glob="loans.parque[t]", max_files_per_trigger=1).awaitTermination()
+    return corrections.read_corrected_portfolio(spark, folder, tables.read_fx_daily(spark, data_dir))
+
+
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns determine which in each raw statistics table."""
+    checkpoint_root(spark)
+    return dependencies.column_dependencies(tables.read_statistics(spark, data_dir))
+
+
+def series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the national and regional labour force series change their course."""
+    return breaks.series_breaks(_src(spark, data_dir).curated(LABOUR_FORCE))
