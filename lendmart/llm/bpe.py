@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lendmart.llm.batches import as_bytes, slices, with_columns
+from lendmart.llm.common import most_common
 from lendmart.llm.storage import stored
 
 COMMON_WORDS = 250_000
@@ -84,27 +85,14 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(text_col).mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _least_count(words: DataFrame, most: int) -> int:
-    """The least number of occurrences that ``most`` words at most reach."""
-    rarest = words.groupBy(F.least("n", F.lit(100_000)).alias("n")).count().orderBy(F.desc("n")).collect()
-    held, least = 0, 100_001
-    for n, count in rarest:
-        held += count
-        if held > most:
-            break
-        least = n
-    return least
-
-
 def word_table(docs: DataFrame, tokenizer_file, most: int, text_col: str = "text") -> DataFrame:
-    """(word, ids): the most common distinct words, long ones apart, each encoded once; ``most`` rows at most,
-    and all words that occur equally often or none of them."""
+    """(word, ids): the most common distinct words, long ones apart, each encoded once; ``most`` rows at most."""
     words = stored(word_counts(docs, text_col).where(F.octet_length("word") <= LONGEST_COMMON_WORD), "word-counts")
-    return words.where(F.col("n") >= _least_count(words, most)).select("word").mapInArrow(
+    return most_common(words, most).select("word").mapInArrow(
         _encode_words(tokenizer_file), "word binary, ids binary")
 
 
-def _encoded(table, tokenizer_file, text_col: str, ids_col: str):
+def _encoded(table, tokenizer_file, text_col: str, ids_col: str, bytes_col: str | None):
     def run(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer, known = Tokenizer.from_str(tokenizer_file.value), table.value
@@ -116,25 +104,27 @@ def _encoded(table, tokenizer_file, text_col: str, ids_col: str):
             joined = [b"".join([rare[w] if x is None else x for w, x in zip(words, ids)]) for words, ids in zip(texts, found)]
             ends = np.cumsum([0, *(len(x) // 4 for x in joined)])
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(joined), "<i4")))
-            yield with_columns(batch, **{ids_col: ids})
+            yield with_columns(batch, **{ids_col: ids}, **({bytes_col: pa.array(joined, pa.binary())} if bytes_col else {}))
 
     return run
 
 
 def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col: str = "token_ids",
-           common_words: int = COMMON_WORDS) -> DataFrame:
+           common_words: int = COMMON_WORDS, bytes_col: str | None = None) -> DataFrame:
     """``docs`` with the ids of each whole text, as the tokenizers library gives them
     without added special tokens.
 
     Null and empty texts have no ids. Other columns stay as they are, repeated rows stay
-    repeated, and an existing ``ids_col`` is replaced."""
-    docs = docs.drop(ids_col)
+    repeated, and an existing ``ids_col`` is replaced. ``bytes_col`` names a further column for
+    the ids as little-endian unsigned 32-bit integers, one after another."""
+    docs = docs.drop(ids_col, *([bytes_col] if bytes_col else []))
     context = docs.sparkSession.sparkContext
     tokenizer_file = context.broadcast(_read_tokenizer(tokenizer_path))
     words = word_table(docs, tokenizer_file, common_words, text_col).toArrow()
     table = context.broadcast(dict(zip(*(c.to_pylist() for c in words.columns))))
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(_encoded(table, tokenizer_file, text_col, ids_col), f"{columns}, `{ids_col}` array<int>")
+    return docs.mapInArrow(_encoded(table, tokenizer_file, text_col, ids_col, bytes_col),
+                           f"{columns}, `{ids_col}` array<int>" + (f", `{bytes_col}` binary" if bytes_col else ""))
 
 
 def _decoded(pieces: list[str], ids_col: str, text_col: str):

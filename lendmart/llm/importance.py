@@ -16,7 +16,6 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -66,14 +65,21 @@ def intern(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 _STEP = np.array([zlib.crc32(bytes([b ^ 255])) ^ 0xFF000000 for b in range(256)], np.uint32)
 
 
-@lru_cache(4096)
+# By number of zero bytes; filled as word lengths come up.
+_ZEROS_AFTER = {0: np.arange(256, dtype=np.uint32) << np.array([[0], [8], [16], [24]], np.uint32)}
+
+
 def _zeros_after(n: int) -> np.ndarray:
     """What ``n`` zero bytes make of a CRC-32, for every value of each of its four bytes."""
-    if n == 0:
-        return np.arange(256, dtype=np.uint32) << np.array([[0], [8], [16], [24]], np.uint32)
+    if n in _ZEROS_AFTER:
+        return _ZEROS_AFTER[n]
     half = _zeros_after(n // 2)
     found = _moved(half, half)
-    return found >> np.uint32(8) ^ _STEP[found & 255] if n % 2 else found
+    if n % 2:
+        found = found >> np.uint32(8) ^ _STEP[found & 255]
+    if len(_ZEROS_AFTER) < 4096:
+        _ZEROS_AFTER[n] = found
+    return found
 
 
 def _moved(table: np.ndarray, crc: np.ndarray, start=0) -> np.ndarray:

@@ -3,10 +3,8 @@ and with digests in place of long texts, so that runs can be compared."""
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,18 +19,13 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def _ids_digest(ids: pa.Array) -> pa.Array:
-    """SHA-256 of the ids as little-endian unsigned 32-bit integers."""
-    return pa.array([hashlib.sha256(x.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes()
-                                    if x.is_valid else b"").hexdigest() for x in ids], pa.string())
-
-
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of all documents, and the texts decoded from them, as digests."""
-    encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), word_tokenizer())
-    encoded = encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-                             F.arrow_udf(_ids_digest, "string")("token_ids").alias("ids_sha256"), "token_ids")
-    return bpe.decode(encoded, word_tokenizer()).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = bpe.encode(docs, word_tokenizer(), bytes_col="id_bytes").select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2("id_bytes", 256).alias("ids_sha256"), "token_ids")
+    # Stored, so that a core never holds the workers of both steps.
+    return bpe.decode(stored(encoded, "encoded"), word_tokenizer()).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 

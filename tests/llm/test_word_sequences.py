@@ -8,6 +8,8 @@ import math
 import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
@@ -15,6 +17,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import xxhash
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from lendmart.llm import alignment, importance, passages
@@ -164,3 +167,14 @@ def test_most_common_keeps_its_limit(spark):
     counts = spark.range(1000).selectExpr("id", "IF(id < 3, 10000000000, 5 + id % 7) AS n")
     assert sorted(r.id for r in most_common(counts, 5).collect()) == [0, 1, 2]
     assert most_common(counts, 2).count() == 0 and most_common(counts, 1000).count() == 1000
+
+
+def test_workers_need_no_copy_of_the_package(tmp_path):
+    with open(tmp_path / "jobs", "wb") as file:
+        cloudpickle.dump([importance._count(10), passages._cut("id", "text", 3)], file)
+    code = ("import pickle, importlib.util; import pyarrow as pa; assert importlib.util.find_spec('lendmart') is None; "
+            "batch = pa.table({'id': [1], 'text': ['a b c d']}).to_batches(); "
+            "print(*(sum(b.num_rows for b in job(iter(batch))) > 0 for job in pickle.load(open('jobs', 'rb'))))")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True)
+    assert done.stdout.strip() == "True True", done.stderr
