@@ -19,6 +19,7 @@ from lendmart.operators.versions import changed_figures, changed_rows
 from lendmart.plans.datasets import DATASETS
 from lendmart.plans.reports import union_all
 from lendmart.plans.warehouse import BUILD_ORDER, SourceTables, derive_from_stored, write_tables
+from lendmart.session import checkpoint_root
 from lendmart.sources import csv_files
 from lendmart.sources.sinks import Warehouse, write_csv
 from lendmart.sources.tables import RATE_SERIES
@@ -209,9 +210,11 @@ def layer_row_diff(spark: SparkSession, current: dict[str, DataFrame], paths: st
     tables (by name) and those that a delivery of files would make: table_name, row_values (text
     of all columns but the value and the build time), obs_value, old_copies and new_copies."""
     old, new = SourceTables(spark, given=current), SourceTables(spark, given=delivered_statistics(spark, paths))
+    checkpoint_root(spark)
     parts = []
     for dataset in DATASETS:
-        rows = changed_rows(*(side.curated(dataset).drop("dwh_loaded_at") for side in (old, new)))
+        # Comparing reads each version twice, so both are built once before.
+        rows = changed_rows(*(side.curated(dataset).drop("dwh_loaded_at").checkpoint() for side in (old, new)))
         values = [F.col(c).cast("string") for c in rows.columns[:-2] if c != "obs_value"]
         parts.append(rows.select(F.lit(dataset.curated_table).alias("table_name"), F.array(*values).alias("row_values"),
                                  "obs_value", "old_copies", "new_copies"))
