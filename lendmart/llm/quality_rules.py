@@ -20,9 +20,12 @@ from lendmart.llm.weak_labels import ABSTAIN, GOOD, JUNK, fit_votes
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
+# A word of letters with one mark at most after it, and a sentence's end.
+PLAIN_WORD = r"(?<![^\x20\x09-\x0D])(\p{L}+)[.,?:;]?(?![^\x20\x09-\x0D])"
+SENTENCE_END = r"[.?](?![^\x20\x09-\x0D])"
 WINDOW = 8
 FEATURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_distinct", "n_lines",
-            "n_capitals", "n_exclamations")
+            "n_capitals", "n_exclamations", "n_plain_words", "n_short_words", "n_sentences")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -56,7 +59,8 @@ def text_features(docs: DataFrame, text_col: str = "text") -> DataFrame:
     rest = [F.col(f"`{c}`") for c in docs.columns if c != text_col and c not in FEATURES]
     split = docs.select(*rest, F.coalesce(F.col(text_col), F.lit("")).alias("_text")).select(
         "*", F.regexp_extract_all("_text", F.lit(WORD), F.lit(0)).alias("_words"),
-        F.filter(F.split("_text", "\n"), lambda line: line.rlike(WORD)).alias("_lines"))
+        F.filter(F.split("_text", "\n"), lambda line: line.rlike(WORD)).alias("_lines"),
+        F.transform(F.regexp_extract_all("_text", F.lit(PLAIN_WORD), F.lit(1)), F.length).alias("_plain"))
     hashed = split.withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
     starts = F.slice("_hashes", F.lit(1), F.greatest(F.size("_hashes") - (WINDOW - 1), F.lit(0)))
     hashed = hashed.withColumn("_windows", F.transform(
@@ -65,23 +69,30 @@ def text_features(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "n_words": F.size("_words"), "word_chars": F.length(F.array_join("_words", "")),
         "n_symbols": _removed("_text", SYMBOLS), "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": _covered(F.col("_windows")), "n_distinct": F.size(F.array_distinct("_hashes")), "n_lines": F.size("_lines"),
-        "n_capitals": _removed("_text", r"\p{Lu}+"), "n_exclamations": _removed("_text", "!+")}
+        "n_capitals": _removed("_text", r"\p{Lu}+"), "n_exclamations": _removed("_text", "!+"),
+        "n_plain_words": F.size("_plain"), "n_short_words": F.size(F.filter("_plain", lambda length: length <= 3)),
+        "n_sentences": _removed("_text", SENTENCE_END)}
     return hashed.select(*rest, *(values[name].cast("long").alias(name) for name in FEATURES))
 
 
 def rule_votes() -> dict[str, Column]:
-    """The rules. Each looks for one kind of junk and abstains when it finds none; the last
-    one votes good when characters and words look like plain writing."""
+    """The rules. Each looks at one property only and abstains when that says little, so they can
+    contradict each other: a text full of symbols may still have sentences. The first seven look
+    for signs of junk, two for signs of writing, and the last two for either."""
     words, chars, lines = (F.nullif(F.col(c), F.lit(0)) for c in ("n_words", "word_chars", "n_lines"))
-    symbols, exclamations, repeated = (F.col(c) / words for c in ("n_symbols", "n_exclamations", "n_repeat_words"))
-    capitals, length, distinct = F.col("n_capitals") / chars, F.col("word_chars") / words, F.col("n_distinct") / words
+    per_word = lambda name: F.col(name) / words
     junk = {
-        "symbols": symbols >= 0.15, "capitals": capitals >= 0.3, "exclamations": exclamations >= 0.3,
-        "repetition": repeated >= 0.3, "few_words": distinct < 0.22, "repeated_lines": F.col("n_dup_lines") / lines >= 0.4,
-        "word_length": ~length.between(2, 15)}
-    plain = (symbols < 0.15) & (exclamations < 0.3) & (capitals < 0.3) & (repeated < 0.3) & (distinct >= 0.22)
-    return {name: F.when(found, JUNK).otherwise(ABSTAIN) for name, found in junk.items()} | {
-        "plain_writing": F.when(plain, GOOD).otherwise(ABSTAIN)}
+        "symbols": per_word("n_symbols") >= 0.15, "capitals": F.col("n_capitals") / chars >= 0.3,
+        "exclamations": per_word("n_exclamations") >= 0.3, "repetition": per_word("n_repeat_words") >= 0.3,
+        "repeated_lines": F.col("n_dup_lines") / lines >= 0.4, "word_length": ~per_word("word_chars").between(2, 15),
+        "short_lines": words / lines < 10}
+    good = {"sentences": per_word("n_sentences").between(0.03, 0.25), "many_words": per_word("n_distinct") >= 0.4}
+    either = {"plain_words": ("n_plain_words", 0.6, 0.8), "short_words": ("n_short_words", 0.1, 0.2)}
+    return {
+        **{name: F.when(found, JUNK).otherwise(ABSTAIN) for name, found in junk.items()},
+        **{name: F.when(found, GOOD).otherwise(ABSTAIN) for name, found in good.items()},
+        **{name: F.when(per_word(count) < low, JUNK).when(per_word(count) >= high, GOOD).otherwise(ABSTAIN)
+           for name, (count, low, high) in either.items()}}
 
 
 def rate_quality(docs: DataFrame, text_col: str = "text", min_words: int = 20, most_repeated: int = 30) -> DataFrame:
@@ -96,7 +107,8 @@ def rate_quality(docs: DataFrame, text_col: str = "text", min_words: int = 20, m
     votes = rule_votes()
     patterns = rated.groupBy(*(v.alias(name) for name, v in votes.items())).count().collect()
     model = fit_votes([(tuple(row[:-1]), row[-1]) for row in patterns], len(votes))
-    score = reduce(add, (vote * weight for vote, weight in zip(votes.values(), model.weights)))
+    score = reduce(add, (F.when(vote == JUNK, w[JUNK]).when(vote == GOOD, w[GOOD]).otherwise(0.0)
+                         for vote, w in zip(votes.values(), model.weights)), F.lit(model.prior))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     quality = 1 / (1 + F.exp(-score))
     return rated.select("*", failed.alias("base_failed"), quality.alias("quality"), (~failed & (quality >= 0.5)).alias("kept"))

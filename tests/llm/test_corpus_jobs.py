@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 from lendmart.llm import (bpe, chat, embedding_links, line_dedup, mixing, quality_classifier, quality_rules, simhash,
                           toxicity, warc)
 from lendmart.llm.components import connected_components
+from lendmart.llm.weak_labels import fit_votes
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 SCHEMA = "doc_id long, text string, source string, quality string, size string"
@@ -78,6 +80,45 @@ def test_quality_rules_count_and_keep(docs, none):
     assert quality_rules.rate_quality(none).collect() == []
 
 
+def test_votes_are_weighed_and_contradicted_rules_lose_weight():
+    # Rule 0 finds junk, rules 1 and 2 see writing, and rule 3 calls texts junk at random.
+    patterns = [((0, 1, 1, 0), 600), ((0, 1, 1, -1), 200), ((-1, 0, -1, 0), 60), ((-1, 1, -1, 0), 20), ((-1, 0, -1, -1), 20)]
+    model = fit_votes(patterns, 4)
+    assert model.weights[3][-1] > model.weights[0][-1] / 4 and model.weights[3][-1] > -1
+    assert model.probability((0, 1, 1, -1)) > 0.9 and model.probability((-1, 1, -1, 0)) < 0.1
+
+
+def test_a_text_stays_despite_one_vote_for_junk(spark):
+    # Made-up texts: writing, some of it in short lines, and rows of symbols.
+    lines = [(k, f"We saw {k} birds by the river.\nIt was late and the sun was low.\nThey went on to the far hills of {k}.") for k in range(80)]
+    prose = [(100 + k, f"{PROSE} And on day {k} we saw {k * 7} birds over the hills, and then {k} more.") for k in range(200)]
+    junk = [(400 + k, f"buy%%% {k}### cheap&&& offers$$$ online*** today%%% " * 4) for k in range(30)]
+    docs = spark.createDataFrame(lines + prose + junk, "doc_id long, text string")
+    rated = quality_rules.text_features(docs).select("doc_id", *(v.alias(n) for n, v in quality_rules.rule_votes().items()))
+    assert rated.where("doc_id < 80 AND short_lines = -1 AND sentences = 1").count() == 80
+    assert {r.doc_id for r in quality_rules.rate_quality(docs).where("kept").collect()} == {k for k, _ in lines + prose}
+    scored = quality_classifier.score_quality(docs).where("quality >= 0.5")
+    assert {r.doc_id for r in scored.collect()} == {k for k, _ in lines + prose}
+
+
+def repeated_words(words: list[str]) -> int:
+    windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+    return len({i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(8)})
+
+
+def test_rule_counts_match_plain_python(spark, docs):
+    found = {(r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words)
+             for r in quality_rules.rate_quality(docs.where("doc_id <> 8")).collect()}
+    expected = set()
+    for doc_id, text, *_ in ROWS:
+        if doc_id not in (8, None):
+            words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+            lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+            expected.add((doc_id, len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")),
+                          len(lines) - len(set(lines)), repeated_words(words)))
+    assert found == expected
+
+
 def test_classifier_separates_junk_without_labels(spark, none):
     good = [(k, f"{PROSE} And on day {k} we saw {k * 7} birds over the hills.") for k in range(60)]
     junk = [(100 + k, f"BUY!! NOW!! {k}!! " * 20) for k in range(10)] + [(200, None), (201, "")]
