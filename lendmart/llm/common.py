@@ -1,4 +1,4 @@
-"""The most frequent rows of a table of counts, for tables that every worker holds."""
+"""Small helpers for any table: its most frequent rows, and names that it leaves free."""
 
 from __future__ import annotations
 
@@ -18,3 +18,11 @@ def most_common(counts: DataFrame, most: int, count_col: str = "n") -> DataFrame
             break
         least = level
     return counts.where(F.lit(False) if least is None else size >= least)
+
+
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each with as many underscores before it as it takes to differ from all
+    columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    depth = next(d for d in range(len(taken) + 1) if not any("_" * d + name.lower() in taken for name in names))
+    return ["_" * depth + name for name in names]

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmart.llm.batches import LOWER, as_bytes, slices, with_columns
+from lendmart.llm.common import free_names
 from lendmart.llm.storage import stored
 
 N_SHARDS = 64
@@ -143,7 +144,7 @@ def _updated(group, changes: pd.DataFrame, filters: pd.DataFrame) -> pd.DataFram
     return pd.DataFrame({"shard": [group[0]], "slots": [held.table.tobytes()]})
 
 
-def _screened(tables, min_chars, text_col):
+def _screened(tables, min_chars, text_col, hit_col):
     """Documents with their number of lines and whether one of them may be shared."""
     def run(batches):
         for batch in slices(batches):
@@ -153,16 +154,17 @@ def _screened(tables, min_chars, text_col):
             hits = np.zeros(len(keys), bool)
             if len(of):
                 hits[of[may_hold(tables.value, _numbers([k for found in keys for k in found]))]] = True
-            yield with_columns(batch, n_lines=pa.array([t.count(b"\n") + 1 for t in texts], pa.int64()), hit=pa.array(hits))
+            yield with_columns(batch, **{
+                "n_lines": pa.array([t.count(b"\n") + 1 for t in texts], pa.int64()), hit_col: pa.array(hits)})
 
     return run
 
 
-def _without_lines(min_chars, text_col):
+def _without_lines(min_chars, text_col, keys_col):
     def run(batches):
         for batch in slices(batches):
             texts, dropped = batch.column(text_col).to_pylist(), []
-            for row, keys in enumerate(batch.column("keys").to_pylist()):
+            for row, keys in enumerate(batch.column(keys_col).to_pylist()):
                 if not keys:
                     dropped.append(0)
                     continue
@@ -171,7 +173,7 @@ def _without_lines(min_chars, text_col):
                 kept = [line for line in lines if line_key(line, min_chars) not in keys]
                 texts[row] = b"\n".join(kept).decode()
                 dropped.append(len(lines) - len(kept))
-            yield with_columns(batch.drop_columns(["keys"]), **{
+            yield with_columns(batch.drop_columns([keys_col]), **{
                 text_col: pa.array(texts, pa.string()), "n_dropped": pa.array(dropped, pa.int64())})
 
     return run
@@ -231,18 +233,19 @@ class LineIndex:
         names are replaced. All filters together have a fixed size, so they are sent to
         every worker."""
         docs = docs.drop("n_lines", "n_dropped")
+        hit, keys, doc = free_names(docs, "hit", "keys", "doc")
         tables = np.zeros((N_SHARDS, BUCKETS * SLOTS), np.uint16)
         for row in self.filters.toLocalIterator():
             tables[row.shard] = np.frombuffer(row.slots, np.uint16)
         tables = docs.sparkSession.sparkContext.broadcast(tables)
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-        screened = docs.mapInArrow(_screened(tables, self.min_chars, text_col), f"{columns}, n_lines long, hit boolean")
+        screened = docs.mapInArrow(_screened(tables, self.min_chars, text_col, hit), f"{columns}, n_lines long, {hit} boolean")
         drops = (self.references.join(self.shared, "key").where("doc_id <> last_doc")
-                 .groupBy("doc_id").agg(F.collect_set("key").alias("keys")).withColumnRenamed("doc_id", "_doc"))
-        verified = (screened.where("hit").join(drops, F.col(id_col).cast("long") == F.col("_doc"), "left")
-                    .drop("_doc", "hit")
-                    .mapInArrow(_without_lines(self.min_chars, text_col), f"{columns}, n_lines long, n_dropped long"))
-        return screened.where("NOT hit").drop("hit").withColumn("n_dropped", F.lit(0).cast("long")).union(verified)
+                 .groupBy("doc_id").agg(F.collect_set("key").alias(keys)).withColumnRenamed("doc_id", doc))
+        verified = (screened.where(F.col(hit)).join(drops, F.col(id_col).cast("long") == F.col(doc), "left")
+                    .drop(doc, hit)
+                    .mapInArrow(_without_lines(self.min_chars, text_col, keys), f"{columns}, n_lines long, n_dropped long"))
+        return screened.where(~F.col(hit)).drop(hit).withColumn("n_dropped", F.lit(0).cast("long")).union(verified)
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, id_col: str = "doc_id",

@@ -6,7 +6,8 @@ more block that close the gap. Which output shard gets how many blocks of each s
 drawn by a splitting tree: the quotas of all sources are dealt to two halves of the shards
 by a multivariate hypergeometric draw, and so on down to single shards. Quotas stay exact,
 and every shard is a random sample of the whole mix. A shard then takes its blocks from
-the source's permuted list, no two shards the same entry, and shuffles its own rows.
+the source's permuted list, no two shards the same entry, and shuffles its own rows. Large
+shards are dealt to several tasks at random, so each task's rows are a sample of the mix too.
 
 What passes through Spark's driver is one row a block, so its size depends on the number of
 sources, not on that of documents.
@@ -26,6 +27,8 @@ from lendmart.llm.storage import stored
 
 BLOCKS = 256
 N_SHARDS = 64
+# A task writes about this many words of a shard, some 150 MB of text.
+WORDS_A_TASK = 25_000_000
 MOST_EPOCHS = 3
 WORD = r"[^\x20\x09-\x0D]+"
 DRAW_SCHEMA = T.StructType([
@@ -103,26 +106,21 @@ def _digit(level: int) -> Column:
     return F.pmod(F.shiftrightunsigned("_hash", 8 * level), F.lit(BLOCKS)).cast("int")
 
 
-def assign_shards(docs: DataFrame, weight: Callable[[int], float] = cyclic_weight, seed: int = 1,
-                  n_shards: int = N_SHARDS, id_col: str = "doc_id", text_col: str = "text",
-                  source_col: str = "source") -> DataFrame:
-    """``docs`` with size (words), source_size, target, and shards: the output shards that
-    get the document, one entry for each time it is taken.
-
-    ``weight`` gives the weight of the source at a position, by code point, null last. The
-    same seed gives the same mix. Documents without words have size 0 and are taken or
-    not with their block; rows that repeat an id share its fate. An empty table gives none.
-    Existing columns of the added names are replaced."""
+def _dealt(docs: DataFrame, weight: Callable[[int], float], seed: int, n_shards: int, id_col: str, text_col: str,
+           source_col: str) -> tuple[DataFrame, int]:
+    """The whole rows of ``docs`` as ``doc``, beside size, source_size, target and shards; and the
+    words of all. In a struct, their columns can have any name."""
     spark, rng = docs.sparkSession, np.random.default_rng(seed)
-    docs = docs.drop("size", "source_size", "target", "shards")
-    sized = docs.withColumns({
-        "size": F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long"),
-        "_hash": F.xxhash64(F.lit(seed), F.col(id_col))})
-    sizes = stored(sized.select(F.col(source_col).cast("string").alias("source"), "_hash", "size"), "document-sizes")
-    sources: dict[str | None, _Source] = {}
+    sized = docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col(source_col).cast("string").alias("source"),
+        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64(F.lit(seed), F.col(id_col)).alias("_hash"))
+    sizes = stored(sized.select("source", "_hash", "size"), "document-sizes")
+    found: dict[str | None, dict[int, int]] = {}
     for row in sizes.groupBy("source", _digit(0).alias("block")).agg(F.sum("size").alias("size")).collect():
-        sources.setdefault(row.source, _Source(row.source)).blocks[row.block] = row.size
-    mixed = [sources[name] for name in sorted(sources, key=lambda x: (x is None, x or ""))]
+        found.setdefault(row.source, {})[row.block] = row.size
+    # Sorted, as rows arrive in any order and the draws must not depend on it.
+    mixed = [_Source(name, dict(sorted(found[name].items()))) for name in sorted(found, key=lambda x: (x is None, x or ""))]
     for source, target in zip(mixed, targets([s.size for s in mixed], [weight(i) for i in range(len(mixed))])):
         source.target = target
         source.epochs = int(target // source.size) if source.size else 0
@@ -143,9 +141,23 @@ def assign_shards(docs: DataFrame, weight: Callable[[int], float] = cyclic_weigh
     plan = F.broadcast(spark.createDataFrame(rows, DRAW_SCHEMA))
     part = F.when(F.col("part").isNotNull() & (F.col("closing").isNull() | F.array_contains("closing", _digit(1))),
                   F.array("part")).otherwise(F.array().cast("array<int>"))
-    met = sized.join(plan, F.col(source_col).cast("string").eqNullSafe(F.col("_source")) & (F.col("_block") == _digit(0)))
-    return met.select(*(F.col(f"`{c}`") for c in docs.columns), "size", "source_size", "target",
-                      F.concat("whole", part).alias("shards"))
+    met = sized.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_block") == _digit(0)))
+    return met.select("doc", "size", "source_size", "target", F.concat("whole", part).alias("shards")), sum(s.size for s in mixed)
+
+
+def assign_shards(docs: DataFrame, weight: Callable[[int], float] = cyclic_weight, seed: int = 1,
+                  n_shards: int = N_SHARDS, id_col: str = "doc_id", text_col: str = "text",
+                  source_col: str = "source") -> DataFrame:
+    """``docs`` with size (words), source_size, target, and shards: the output shards that
+    get the document, one entry for each time it is taken.
+
+    ``weight`` gives the weight of the source at a position, by code point, null last. The
+    same seed gives the same mix. Documents without words have size 0 and are taken or
+    not with their block; rows that repeat an id share its fate. An empty table gives none.
+    Existing columns of the added names are replaced."""
+    dealt, _ = _dealt(docs, weight, seed, n_shards, id_col, text_col, source_col)
+    added = ["size", "source_size", "target", "shards"]
+    return dealt.select(*(F.col("doc")[c].alias(c) for c in docs.columns if c not in added), *added)
 
 
 def _close_gaps(sizes: DataFrame, sources: list[_Source], rng: np.random.Generator) -> None:
@@ -171,8 +183,9 @@ def mix(docs: DataFrame, weight: Callable[[int], float] = cyclic_weight, seed: i
         id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mix itself: the columns of ``docs``, one row each time a document is taken, a
     shard's rows together and in random order."""
-    assigned = assign_shards(docs, weight, seed, n_shards, id_col, text_col, source_col)
-    dealt = assigned.select(*(F.col(f"`{c}`") for c in docs.columns), F.posexplode("shards").alias("_copy", "_shard"))
-    order = F.xxhash64(F.lit(seed + 1), F.col(id_col), "_copy")
-    return dealt.repartition(n_shards, "_shard").sortWithinPartitions("_shard", order).select(
-        *(F.col(f"`{c}`") for c in docs.columns))
+    dealt, words = _dealt(docs, weight, seed, n_shards, id_col, text_col, source_col)
+    copies = dealt.select("doc", F.posexplode("shards").alias("copy", "shard"))
+    order = F.xxhash64(F.lit(seed + 1), F.col("doc")[id_col], "copy")
+    tasks = 1 + words // (n_shards * WORDS_A_TASK)
+    task = F.col("shard") * tasks + F.pmod(order, F.lit(tasks))
+    return copies.repartition(n_shards * tasks, task).sortWithinPartitions("shard", order).select("doc.*")

@@ -68,7 +68,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and say how each page is held there."""
     path = new_run_folder(checkpoint_root(spark), "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), path)
-    captures = warc.resolve_revisits(stored(warc.assemble_captures(warc.read_records(spark, path, False)), "captures"))
+    captures = warc.resolve_revisits(stored(warc.assemble_captures(warc.read_records(spark, path)), "captures"))
     page = lambda metadata: F.col(metadata)["fields"]["page-id"].cast("long")
     return captures.select(
         page("metadata").alias("page_id"), F.coalesce("payload_bytes", "original.payload_bytes").alias("payload_bytes"),

@@ -113,6 +113,14 @@ def _links(max_bits: int):
     return run
 
 
+def blocks_to_agree(n_prints: int, max_bits: int, group: int = 1000) -> int:
+    """How many blocks must agree so that about ``group`` of ``n_prints`` fingerprints meet."""
+    agree = 2
+    while n_prints > group << 64 * agree // (max_bits + agree):
+        agree += 1
+    return agree
+
+
 def fingerprint_links(classes: DataFrame, max_bits: int, agree: int = 2) -> DataFrame:
     """Links (a, b) that join all classes within ``max_bits`` of each other, at most one a
     class and block choice. ``classes`` has the columns fingerprint (unique) and node.
@@ -140,7 +148,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int, max_bits: int, id_col: s
     Repeated ids give repeated rows; an empty table gives none. Ids are whole numbers."""
     prints = stored(simhash_fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
     classes = prints.groupBy("fingerprint").agg(F.min(id_col).cast("long").alias("node")).where("node IS NOT NULL")
-    roots = connected_components(fingerprint_links(classes, max_bits))
+    roots = connected_components(fingerprint_links(classes, max_bits, blocks_to_agree(prints.count(), max_bits)))
     components = classes.join(roots, "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("component_id"))
     return prints.join(components, "fingerprint", "left").select(id_col, "fingerprint", "component_id")

@@ -165,6 +165,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """``captures`` with ``original``: of a revisit, the capture_id, metadata and payload_bytes of
     the response that it refers to."""
+    # Only revisits are joined: responses refer to nothing, and would all meet at a null key.
+    revisits, others = (captures.where(F.col("response.type").eqNullSafe("revisit") == found) for found in (True, False))
     original = captures.where("response.type = 'response'").groupBy(F.col("capture_id").alias("_id")).agg(
         F.first(F.struct("capture_id", "metadata", "payload_bytes")).alias("original"))
-    return captures.join(original, F.col("response.refers_to") == F.col("_id"), "left").drop("_id")
+    found = revisits.join(original, F.col("response.refers_to") == F.col("_id"), "left").drop("_id")
+    return others.withColumn("original", F.lit(None).cast(found.schema["original"].dataType)).unionByName(found)

@@ -4,6 +4,7 @@ are exact."""
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import re
@@ -11,6 +12,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lendmart.llm import (bpe, chat, embedding_links, line_dedup, mixing, quality_classifier, quality_rules, simhash,
@@ -213,6 +215,21 @@ def test_archives_round_trip(spark, scratch):
     assert len(captures) == 5 and found["1"].response.payload == html and found["1"].payload_bytes == len(html.encode())
     assert found["3"].response.type == "revisit" and found["3"].original.metadata.fields["page-id"] == "1"
     assert found["5"].response.type == "revisit" and found["2"].payload_bytes == 0 and all(c.request for c in captures)
+    assert found["3"].original.capture_id == found["1"].capture_id and found["1"].original is None
+    # What archives say of every page, by plain Python.
+    first = {html: 1, "": 2, "t": None}
+    for page_id, _, text in pages:
+        text, capture = text or "", found.get(None if page_id is None else str(page_id))
+        digest = base64.b32encode(hashlib.sha1(text.encode()).digest()).decode()
+        kind = "response" if page_id == first[text] else "revisit"
+        assert (capture.response.type, capture.payload_digest) == (kind, digest)
+        assert capture.response.payload == (text if kind == "response" else None)
+
+
+def test_no_pages_give_no_captures(spark, scratch):
+    path = f"{scratch}/no-archives"
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
+    assert warc.resolve_revisits(warc.assemble_captures(warc.read_records(spark, path))).collect() == []
 
 
 def test_disguised_words_are_restored_and_scored(spark, none):
@@ -262,6 +279,41 @@ def test_mix_comes_near_its_targets(spark, docs, none):
     assert mixing.mix(docs, n_shards=4).columns == docs.columns and mixing.mix(none).collect() == []
 
 
+def test_the_same_seed_deals_the_same_shards_in_any_row_order(spark):
+    rows = [(k, "w " * (k % 40 + 1), "abc"[k % 3 if k % 2 else 0]) for k in range(1000)]
+    shards = [by_row(mixing.assign_shards(spark.createDataFrame(given, "doc_id long, text string, source string").repartition(n), n_shards=8),
+                     "doc_id", "shards") for given, n in ((rows, 1), (rows[::-1], 5))]
+    assert shards[0] == shards[1]
+
+
+def test_large_shards_are_dealt_to_several_tasks(spark, monkeypatch):
+    table = spark.createDataFrame([(k, "w " * 10, "a") for k in range(500)], "doc_id long, text string, source string")
+    expected = by_row(mixing.mix(table, n_shards=2), "doc_id")
+    monkeypatch.setattr(mixing, "WORDS_A_TASK", 500)
+    mixed = mixing.mix(table, n_shards=2)
+    assert mixed.rdd.getNumPartitions() == 12 and by_row(mixed, "doc_id") == expected
+
+
+def test_more_fingerprints_must_agree_in_more_blocks():
+    assert [simhash.blocks_to_agree(n, 4) for n in (0, 10**9, 10**11, 10**12)] == [2, 2, 3, 4]
+
+
+def test_columns_may_be_named_like_those_that_operators_add(spark):
+    rows = [(k, f"{PROSE} {k}\n{RULE}", "ab"[k % 2]) for k in range(12)]
+    plain = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    names = ["hit", "keys", "doc", "_doc", "part", "whole", "closing", "copy", "shard", "target", "size", "shards", "quality", "key",
+             "node", "_hash", "_source", "_block", "_words", "fingerprint", "component_id", "n", "row", "pos"]
+    named = plain.select("*", *(F.concat(F.lit(f"{name} "), F.col("doc_id")).alias(name) for name in names))
+    steps = {
+        "lines": lambda docs: line_dedup.drop_shared_lines(docs), "copies": lambda docs: simhash.drop_near_copies(docs, 4, 4),
+        "mix": lambda docs: mixing.mix(docs, n_shards=3), "ids": lambda docs: bpe.encode(docs, TOKENIZER)}
+    for step, apply in steps.items():
+        found = apply(named)
+        assert set(named.columns) <= set(found.columns), step
+        assert all(r[name] == f"{name} {r.doc_id}" for r in found.collect() for name in names), step
+        assert by_row(found, "doc_id", "text") == by_row(apply(plain), "doc_id", "text"), step
+
+
 def test_full_filters_pass_every_document_on(docs, spark, monkeypatch):
     index = line_dedup.LineIndex.empty(spark, min_chars=40, min_docs=5)
     expected = by_row(index.insert(docs).drop_shared_lines(docs), "doc_id", "text", "n_dropped")
