@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmart.operators import analytics, breaks, dependencies, fx, quality, series, sheets, upsert
+from lendmart.operators import analytics, breaks, dependencies, fx, labels, quality, series, sheets, upsert
 from lendmart.plans import reports
 from lendmart.plans import warehouse as layered
 from lendmart.plans.datasets import BUSINESS_STRUCTURE, BUSINESS_TURNOVER, DATASETS, LABOUR_FORCE
@@ -16,7 +16,7 @@ from lendmart.plans.warehouse import SourceTables, write_tables
 from lendmart.session import checkpoint_root, new_run_folder
 from lendmart.sources import csv_files, tables
 from lendmart.sources.sinks import Warehouse, write_csv
-from lendmart.streaming import corrections, enrichment, portfolio
+from lendmart.streaming import corrections, current_loans, enrichment, portfolio
 
 # The frequency column of each raw statistics table.
 FREQUENCY_COLUMN = {
@@ -501,3 +501,18 @@ def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the national and regional labour force series change their course."""
     return breaks.series_breaks(_src(spark, data_dir).curated(LABOUR_FORCE))
+
+
+def match_industry_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Industry labels of the business structure extract beside those of the turnover extract that
+    are the same or nearly so, to join the two where their spelling differs."""
+    structure, turnover = (_src(spark, data_dir).staged(d).select("industry_label") for d in (BUSINESS_STRUCTURE, BUSINESS_TURNOVER))
+    return labels.match_labels(structure, turnover)
+
+
+def loan_event_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the loan files of ``data_dir``, one delivery each, and return the loans whose current
+    row each delivery changed."""
+    folder = _run_folder(spark, "loan-changes")
+    current_loans.start_loan_changes(spark, data_dir, folder, glob="loans.parque[t]", max_files_per_trigger=1).awaitTermination()
+    return current_loans.read_loan_changes(spark, folder)
