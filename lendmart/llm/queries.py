@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendmart.llm import (alignment, bpe, chat, embedding_links, importance, line_dedup, mixing, passages, quality_classifier,
                           quality_rules, simhash, toxicity, warc)
-from lendmart.llm.storage import stored
+from lendmart.llm.storage import clear_shuffles, stored
 from lendmart.session import checkpoint_root, new_run_folder
 from lendmart.sources.tables import read_table
 
@@ -68,6 +68,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and say how each page is held there."""
     path = new_run_folder(checkpoint_root(spark), "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), path)
+    clear_shuffles(spark)
     captures = warc.resolve_revisits(stored(warc.assemble_captures(warc.read_records(spark, path)), "captures"))
     page = lambda metadata: F.col(metadata)["fields"]["page-id"].cast("long")
     return captures.select(

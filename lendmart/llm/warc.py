@@ -155,11 +155,10 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     own = F.struct("record_id", "type", "refers_to", "payload")
     main = records.where("type IN ('response', 'revisit')").select(
         F.col("record_id").alias("capture_id"), "target_uri", "payload_digest", "payload_bytes", own.alias("response"))
-    for kind in ("request", "metadata"):
-        other = records.where(F.col("type") == kind).groupBy(F.col("concurrent_to").alias("capture_id")).agg(
-            F.min_by(F.struct("record_id", "fields"), "record_id").alias(kind))
-        main = main.join(other, "capture_id", "left")
-    return main
+    about = lambda kind, value: F.when(F.col("type") == kind, value)
+    others = records.where("type IN ('request', 'metadata')").groupBy(F.col("concurrent_to").alias("capture_id")).agg(
+        *(F.min_by(about(kind, F.struct("record_id", "fields")), about(kind, F.col("record_id"))).alias(kind) for kind in ("request", "metadata")))
+    return main.join(others, "capture_id", "left")
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
