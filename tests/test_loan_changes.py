@@ -35,6 +35,17 @@ def test_only_changed_loans_appear_and_restarts_remember(spark, scratch):
     assert seen == [[(1, None), (2, 0), (3, None)], [(2, 1), (3, None), (4, 0)], [], [(1, 1)]]
 
 
+def test_files_of_one_batch_are_deliveries_of_their_own(spark, scratch):
+    run = tempfile.mkdtemp(prefix="changes-", dir=scratch)
+    for k, rows in enumerate([[_loan(1, None, 5), _loan(2, 0, 5)], [_loan(2, 0, 5)], [_loan(1, 1, 1), _loan(1, 0, 9), _loan(3, 0, 1)]]):
+        spark.createDataFrame(rows, tables.LOAN_SCHEMA).coalesce(1).write.parquet(f"{run}/in/part={k}")
+    query = current_loans.start_loan_changes(spark, f"{run}/in", f"{run}/out")
+    query.awaitTermination()
+    changes = current_loans.read_loan_changes(spark, f"{run}/out").collect()
+    assert query.lastProgress.batchId == 0
+    assert sorted((r.delivery, r.loan_key, r.default_flag) for r in changes) == [(0, 1, None), (0, 2, 0), (2, 1, 1), (2, 3, 0)]
+
+
 def test_last_changes_are_the_current_loans(spark, sf001, scratch):
     run = tempfile.mkdtemp(prefix="changes-", dir=scratch)
     loans = tables.read_loans(spark, sf001)
