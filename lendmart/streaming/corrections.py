@@ -1,26 +1,26 @@
 """A monthly portfolio mart in which every loan counts once, kept current by signed changes.
 
-Loans arrive in deliveries, some of them corrected versions of earlier rows. Each delivery
-is one micro-batch, and only its own loans are compared with their current rows. Where a
+Loans arrive in deliveries, some of them corrected versions of earlier rows. Each file is a
+delivery, and only the loans delivered are compared with their current rows. Where a
 row becomes current, it adds to its month's sums and the row before it is taken back from
 its own. Sums are kept as exact decimals, so taking back leaves no trace.
 
-Under one folder, every batch writes its own version of two tables: ``loans``, the rows that
-it made current, and ``months``, all sums after it. A batch reads those before it only, and a
-replayed one rewrites its own, so a restart neither loses nor doubles a delivery.
+A micro-batch may bring many deliveries. Beside the changes of loans, it writes its own version
+of the table ``months``: the sums of each month after every delivery that changed it. A batch
+reads the version before it only, and a replayed one rewrites its own, so a restart neither
+loses nor doubles a delivery.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendmart.operators.fx import CONVERTED_AMOUNTS, monthly_mean_rate
 from lendmart.operators.series import PORTFOLIO_METRICS
-from lendmart.operators.upsert import loan_precedence, ranked_row
-from lendmart.sources.tables import LOAN_COLUMNS, LOAN_SCHEMA
-from lendmart.streaming.enrichment import loan_stream
+from lendmart.sources.tables import LOAN_COLUMNS
+from lendmart.streaming.current_loans import apply_changes, delivered_loans
 
 SUMMED = (*CONVERTED_AMOUNTS.values(), "debt_to_income_ratio")
 COUNTED = {"loans": "TRUE", "bad": "row.default_flag = 1", "good": "row.default_flag = 0"}
@@ -36,54 +36,42 @@ def _signed_sums() -> list[Column]:
     return total + [F.coalesce(F.sum(F.when(F.expr(rule), sign)), F.lit(0)).cast("long").alias(name) for name, rule in COUNTED.items()]
 
 
-def _changes(earlier: DataFrame | None, delivery: DataFrame) -> DataFrame:
-    """(row, before): the rows of ``delivery`` that become current, and those they replace."""
-    ranked = ranked_row(delivery.columns, loan_precedence())
-    rows = delivery.select("loan_key", ranked.alias("new"), F.lit(None).cast(delivery.select(ranked.alias("r")).schema["r"].dataType).alias("old"))
-    if earlier is not None:
-        # Files whose keys lie outside the delivery's are skipped.
-        least, greatest = delivery.agg(F.min("loan_key"), F.max("loan_key")).first()
-        held = earlier.where(F.col("loan_key").between(least, greatest)).join(delivery.select("loan_key").distinct(), "loan_key", "left_semi")
-        rows = rows.unionByName(held.select("loan_key", F.lit(None).cast(rows.schema["new"].dataType).alias("new"), ranked.alias("old")))
-    best = rows.groupBy("loan_key").agg(F.max("new").alias("new"), F.max("old").alias("old"))
-    return best.where("old IS NULL OR new > old").select(F.col("new._row").alias("row"), F.col("old._row").alias("before"))
-
-
 def apply_delivery(spark: SparkSession, folder: str, delivery: DataFrame, batch_id: int) -> None:
-    """Bring the mart in ``folder`` up to date with one delivery of loan rows."""
-    delivery = delivery.select(*LOAN_COLUMNS)
-    earlier = months = None
-    if batch_id > 0 and not delivery.isEmpty():
-        earlier = spark.read.schema(LOAN_SCHEMA).option("basePath", f"{folder}/loans").parquet(
-            *(f"{folder}/loans/batch={k}" for k in range(batch_id)))
+    """Bring the mart in ``folder`` up to date with the loan rows of one micro-batch, delivery by
+    delivery."""
+    changes = apply_changes(spark, folder, delivery, batch_id)
+    row = F.struct(*LOAN_COLUMNS).alias("row")
+    signed = changes.select("delivery", row, F.lit(1).alias("sign")).unionByName(
+        changes.where("before IS NOT NULL").select("delivery", F.col("before").alias("row"), F.lit(-1).alias("sign")))
+    sums = signed.groupBy(F.col("row.issue_month").alias("issue_month"), "delivery").agg(*_signed_sums())
     if batch_id > 0:
-        months = spark.read.parquet(f"{folder}/months/batch={batch_id - 1}")
-    changes = f"{folder}/changes/batch={batch_id}"
-    _changes(earlier, delivery).write.mode("overwrite").parquet(changes)
-    changes = spark.read.parquet(changes)
-    changes.select("row.*").write.mode("overwrite").parquet(f"{folder}/loans/batch={batch_id}")
-    signed = changes.select("row", F.lit(1).alias("sign")).unionByName(
-        changes.where("before IS NOT NULL").select(F.col("before").alias("row"), F.lit(-1).alias("sign")))
-    sums = signed.groupBy(F.col("row.issue_month").alias("issue_month")).agg(*_signed_sums())
-    if months is not None:
-        total = months.unionByName(sums)
-        sums = total.groupBy("issue_month").agg(*(F.sum(c).cast(total.schema[c].dataType).alias(c) for c in total.columns[1:]))
-    sums.where("loans > 0").coalesce(1).write.mode("overwrite").parquet(f"{folder}/months/batch={batch_id}")
+        sums = _newest(spark.read.parquet(f"{folder}/months/batch={batch_id - 1}")).unionByName(sums)
+    so_far = Window.partitionBy("issue_month").orderBy("delivery").rowsBetween(Window.unboundedPreceding, 0)
+    months = sums.select("issue_month", "delivery", *(F.sum(c).over(so_far).cast(sums.schema[c].dataType).alias(c) for c in sums.columns[2:]))
+    months.write.mode("overwrite").parquet(f"{folder}/months/batch={batch_id}")
+
+
+def _newest(months: DataFrame) -> DataFrame:
+    """The sums of each month after the last delivery that changed it."""
+    sums = [c for c in months.columns if c not in ("issue_month", "delivery", "batch")]
+    newest = months.groupBy("issue_month").agg(F.max(F.struct("delivery", *sums)).alias("newest"))
+    return newest.select("issue_month", "newest.*").where("loans > 0")
 
 
 def start_corrected_portfolio(spark: SparkSession, source_dir: str, folder: str, glob: str | None = None,
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Apply all deliveries of loan files in ``source_dir`` that ``folder`` hasn't seen yet."""
-    return (loan_stream(spark, source_dir, glob, max_files_per_trigger).writeStream
+    return (delivered_loans(spark, source_dir, glob, max_files_per_trigger).writeStream
             .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
             .foreachBatch(lambda rows, batch_id: apply_delivery(spark, folder, rows, batch_id)).start())
 
 
-def read_corrected_portfolio(spark: SparkSession, folder: str, fx_daily: DataFrame) -> DataFrame:
-    """The newest version of the mart. All loans of a month have one rate, so its AUD totals
+def read_corrected_portfolio(spark: SparkSession, folder: str, fx_daily: DataFrame, delivery: int | None = None) -> DataFrame:
+    """The mart after the last delivery, or after an earlier one, counted from 0. All loans of a month have one rate, so its AUD totals
     are its USD totals at that rate."""
     sums = spark.read.parquet(f"{folder}/months")
-    sums = sums.where(F.col("batch") == sums.agg(F.max("batch")).first()[0])
+    wanted = F.col("batch") == sums.agg(F.max("batch")).first()[0] if delivery is None else F.col("delivery") <= delivery
+    sums = _newest(sums.where(wanted))
     joined = sums.join(monthly_mean_rate(fx_daily), F.col("issue_month") == F.col("rate_month"), "left")
     rate, matched = F.col("usd_to_aud"), F.col("rate_month").isNotNull()
     known = lambda name, value: F.when(F.col(f"{name}_known") > 0, value)

@@ -55,6 +55,20 @@ def test_mart_after_each_delivery_equals_a_rebuild(spark, sf001, scratch):
     assert sorted(map(str, corrections.read_corrected_portfolio(spark, folder, rates).collect())) == before
 
 
+def test_one_batch_updates_the_mart_delivery_by_delivery(spark, sf001, scratch):
+    source, folder, rates = f"{scratch}/many-deliveries", f"{scratch}/many-corrected", read_fx_daily(spark, sf001)
+    deliveries = [[loan(1, 1, risk=5), loan(2, 1)], [loan(1, 2, flag=1), loan(1, 2, flag=1)], [loan(1, 3, flag=0)], [loan(2, 3, flag=0, amount=7)]]
+    for delivery in deliveries:
+        spark.createDataFrame(delivery, LOAN_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    query = corrections.start_corrected_portfolio(spark, source, folder)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 0
+    for k in range(len(deliveries)):
+        current = upsert.merge_current_rows(None, spark.createDataFrame(sum(deliveries[:k + 1], []), LOAN_SCHEMA), "loan_key", upsert.loan_precedence())
+        rebuilt = series.portfolio_monthly(enrich_loans(current, rates)).drop("mart_loaded_at")
+        assert_rows_equal(corrections.read_corrected_portfolio(spark, folder, rates, delivery=k), rebuilt)
+
+
 def test_borrowers_are_new_once(spark):
     rows = [loan(1, 1, 1, 7), loan(2, 1, 2, 7), loan(2, 1, 2, 7), loan(3, 3, None, 7), loan(4, 3, None, 8), loan(5, None, 1, 9)]
     found = {tuple(r)[:3]: tuple(r)[3:] for r in analytics.borrower_overlap(spark.createDataFrame(rows, LOAN_SCHEMA)).collect()}
