@@ -2,8 +2,8 @@
 
 Daily quotes are reduced to one row per month before the join, so every loan row meets
 at most one rate row and the loan count cannot change. The monthly table is bounded by
-the calendar span of the rate history (twelve rows a year), so it is broadcast after a
-size check and the loan fact is scanned once with no shuffle.
+the calendar span of the rate history (twelve rows a year), so it is always broadcast and
+the loan fact is scanned once with no shuffle.
 """
 
 from __future__ import annotations
@@ -70,7 +70,7 @@ def enrich_loans(loans: DataFrame, fx_daily: DataFrame, build_time: Column | Non
     matches, with NULL rates and amounts.
     """
     monthly = monthly_mean_rate(fx_daily)
-    joined = loans.select(*LOAN_COLUMNS).join(monthly, F.col("issue_month") == F.col("rate_month"), "left")
+    joined = loans.select(*LOAN_COLUMNS).join(F.broadcast(monthly), F.col("issue_month") == F.col("rate_month"), "left")
     usd_to_aud = F.col("usd_to_aud")
     return joined.select(
         *LOAN_COLUMNS,

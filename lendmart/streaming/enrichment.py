@@ -1,8 +1,8 @@
 """Continuous loan enrichment: new loan files are converted to AUD as they arrive and
 appended to the fact.
 
-The loan stream is joined to the static monthly rate table (broadcast after a size
-check), so each micro-batch is a map-only job. The Parquet file sink records committed
+The loan stream is joined to the static monthly rate table (always
+broadcast), so each micro-batch is a map-only job. The Parquet file sink records committed
 batches in its own log next to the data; together with the checkpoint this gives
 exactly-once appends: a restarted query resumes after the last committed batch, and
 readers of the sink folder never see files of an uncommitted batch.

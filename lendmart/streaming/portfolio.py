@@ -67,7 +67,8 @@ def merge_changed_months(spark: SparkSession, mart_dir: str, changed: DataFrame,
             kept = previous.join(changed.select("issue_month"),
                                  previous["issue_month"].eqNullSafe(changed["issue_month"]), "left_anti")
             merged = kept.unionByName(changed)
-        merged.coalesce(1).write.mode("overwrite").parquet(f"{mart_dir}/{VERSION}={batch_id}")
+        # One file, but not one task for all partitions of the state, as coalesce would have it.
+        merged.repartition(1).write.mode("overwrite").parquet(f"{mart_dir}/{VERSION}={batch_id}")
     finally:
         changed.unpersist()
 

@@ -6,9 +6,11 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lendmart.operators import fx, series
+from lendmart.operators.series import PORTFOLIO_METRICS
 from lendmart.sources import tables
 from lendmart.streaming import enrichment, portfolio
 from tests.compare import assert_rows_equal
@@ -51,3 +53,11 @@ def test_portfolio_stream_updates_months_and_restarts(spark, sf01, scratch):
     expected = series.portfolio_monthly(fx.enrich_loans(tables.read_loans(spark, sf01), rates)).drop("mart_loaded_at")
     assert partial < got.agg(F.sum("loan_count")).first()[0]
     assert_rows_equal(got.select(*expected.columns), expected)
+
+
+def test_mart_is_merged_by_many_tasks(spark, scratch):
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "long")
+    changed = spark.range(0, 8, 1, 4).select(F.expr("date_add('2014-01-01', int(id))").alias("issue_month"), *(task("id").alias(c) for c in PORTFOLIO_METRICS))
+    mart = tempfile.mkdtemp(prefix="mart-", dir=scratch)
+    portfolio.merge_changed_months(spark, mart, changed, 0)
+    assert {r.loan_count for r in portfolio.read_mart(spark, mart).collect()} == {0, 1, 2, 3}
