@@ -143,20 +143,28 @@ def loan_concentration(loans: DataFrame) -> DataFrame:
     and their shares of the year's loans and amounts, NULL amounts counting as 0.
 
     Loans are summed per key before any are compared, and ties go to the smaller key. Loans
-    with a NULL key count in the year only; a year without others has NULL shares."""
+    with a NULL key count in the year only; a year without others has NULL shares.
+
+    The greatest amount is found first and then looked up, since a maximum over amount and key
+    together would have every task sort its sums, whose number grows with the borrowers."""
     amount = F.coalesce("loan_amount_usd", F.lit(0)).cast("decimal(18,2)")
-    dimensions = F.array(*(F.struct(F.lit(name).alias("dimension"), F.col(column).cast("bigint").alias("key"))
-                           for name, column in (("loan_purpose", "loan_purpose_key"), ("borrower_profile", "borrower_profile_key"))))
+    dimensions = F.array(*(F.struct(F.lit(of_borrower).alias("of_borrower"), F.col(column).cast("bigint").alias("key"))
+                           for of_borrower, column in ((False, "loan_purpose_key"), (True, "borrower_profile_key"))))
     per_key = (loans.select(F.year("issue_month").alias("issue_year"), amount.alias("amount"), F.inline(dimensions))
-               .groupBy("issue_year", "dimension", "key")
+               .groupBy("issue_year", "of_borrower", "key")
                .agg(F.count("*").alias("n"), F.sum("amount").cast("decimal(28,2)").alias("amount")))
-    rank = F.when(F.col("key").isNotNull(), F.struct("amount", (-F.col("key")).alias("smaller"), "n"))
-    years = per_key.groupBy("issue_year", "dimension").agg(
-        F.max(rank).alias("top"), F.sum("n").alias("loan_count"), F.sum("amount").cast("decimal(28,2)").alias("total_loan_amount_usd"))
+    rival = F.when(F.col("key").isNotNull(), F.col("amount"))
+    years = per_key.groupBy(F.col("issue_year").alias("year"), F.col("of_borrower").alias("borrowers")).agg(
+        F.max(rival).alias("top"), F.sum("n").alias("loan_count"), F.sum("amount").cast("decimal(28,2)").alias("total_loan_amount_usd"))
+    greatest = (F.col("issue_year").eqNullSafe(F.col("year")) & F.col("of_borrower").eqNullSafe(F.col("borrowers"))
+                & rival.eqNullSafe(F.col("top")))
+    found = (per_key.join(F.broadcast(years), greatest).groupBy("year", "borrowers", "top", "loan_count", "total_loan_amount_usd")
+             .agg(F.min("key").alias("largest_key"), F.min_by("n", "key").alias("n")))
     total = F.nullif(F.col("total_loan_amount_usd").cast("double"), F.lit(0.0))
-    return years.select(
-        "issue_year", "dimension", (-F.col("top.smaller")).alias("largest_key"), "loan_count", "total_loan_amount_usd",
-        (F.col("top.n") / F.col("loan_count")).alias("loan_share"), (F.col("top.amount").cast("double") / total).alias("amount_share"))
+    return found.select(
+        F.col("year").alias("issue_year"), F.when(F.col("borrowers"), "borrower_profile").otherwise("loan_purpose").alias("dimension"),
+        "largest_key", "loan_count", "total_loan_amount_usd",
+        (F.col("n") / F.col("loan_count")).alias("loan_share"), (F.col("top").cast("double") / total).alias("amount_share"))
 
 
 def borrower_overlap(loans: DataFrame) -> DataFrame:

@@ -68,6 +68,12 @@ def test_largest_keys_of_a_year(spark):
     assert found[None, "loan_purpose"] == (None, 1, Decimal("0.00"), None, None)
 
 
+def test_largest_keys_are_found_without_sorting_all(spark, sf001, capsys):
+    analytics.loan_concentration(tables.read_loans(spark, sf001)).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_macro_mart_takes_means_and_greatest_values(spark):
     head = "measure_label string, region_label string, adjustment_type_label string, freq_code string, "
     tail = "sex_label string, period_year int, period_month int, obs_value decimal(38,10)"
